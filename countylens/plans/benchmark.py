@@ -257,12 +257,13 @@ def read_comparison_csv(spark: SparkSession, path: str) -> DataFrame:
 BENCHMARK_TABLES = ("place_measures", "area_places", "geo_areas", "measure_targets", "manual_measures")
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def comparison_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The five tables the comparison reads, from a folder of tables."""
     return [read_table(spark, data_dir, t) for t in BENCHMARK_TABLES]
 
 
 def benchmark_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return benchmark_comparison(*_inputs(spark, data_dir))
+    return benchmark_comparison(*comparison_inputs(spark, data_dir))
 
 
 def benchmark_comparison_report_job(
@@ -271,20 +272,20 @@ def benchmark_comparison_report_job(
     """Write the comparison table and one CSV per area; return the table."""
     out = out_dir or fresh_dir(spark, "benchmark_comparison")
     table = os.path.join(out, "comparison")
-    benchmark_comparison(*_inputs(spark, data_dir)).write.mode("overwrite").parquet(table)
+    benchmark_comparison(*comparison_inputs(spark, data_dir)).write.mode("overwrite").parquet(table)
     written = spark.read.parquet(table)
     write_comparison_csv(written, os.path.join(out, "comparison_csv"))
     return written
 
 
 def benchmark_comparison_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return benchmark_comparison_latest(*_inputs(spark, data_dir))
+    return benchmark_comparison_latest(*comparison_inputs(spark, data_dir))
 
 
 def comparison_csv_export_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each area's comparison as CSV and return the rows read back."""
     out = out_dir or fresh_dir(spark, "comparison_csv")
-    write_comparison_csv(benchmark_comparison(*_inputs(spark, data_dir)), out)
+    write_comparison_csv(benchmark_comparison(*comparison_inputs(spark, data_dir)), out)
     return read_comparison_csv(spark, out)
 
 
@@ -293,11 +294,11 @@ def manual_latest_entries_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_choices_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return category_choices(benchmark_comparison(*_inputs(spark, data_dir)))
+    return category_choices(benchmark_comparison(*comparison_inputs(spark, data_dir)))
 
 
 def benchmark_state_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = _inputs(spark, data_dir)
+    inputs = comparison_inputs(spark, data_dir)
     return benchmark_state_summary(benchmark_comparison(*inputs), inputs[2])
 
 

@@ -370,3 +370,127 @@ def age_profile_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def age_profile_by_vintage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return age_profile_by_vintage(*_inputs(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables)
+
+
+def _number_sql(cell: str) -> str:
+    """SQL form of :func:`parse_report_number` for one cell."""
+    text = f"replace(regexp_replace({cell}, '%', ''), ',', '')"
+    return (
+        f"CASE WHEN regexp_full_match({text}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN CAST({text} AS DOUBLE) END"
+    )
+
+
+def _rules_sql(rules: Sequence[tuple[str, str]]) -> str:
+    cases = " ".join(f"WHEN contains(c1, '{needle}') THEN '{group}'" for needle, group in rules)
+    return f"CASE {cases} END"
+
+
+_CURRENT_SQL = """cur AS (
+  SELECT report_id, geo_id, table_code, vintage FROM (
+    SELECT *, row_number() OVER (PARTITION BY {per} ORDER BY exported_at DESC, report_id DESC) AS rn
+    FROM report_files) WHERE rn = 1)"""
+
+
+def _poverty_rows_sql(per: str = "geo_id, table_code") -> str:
+    return f"""{_CURRENT_SQL.format(per=per)},
+pov_lines AS (
+  SELECT c.geo_id, c.vintage, l.report_id, l.line_no, l.c1, l.c2, l.c4, l.c6
+  FROM report_lines l JOIN cur c ON l.report_id = c.report_id
+  WHERE c.table_code = '{P.POVERTY}' AND l.line_no >= 3 AND (l.c6 IS NULL OR l.c6 NOT IN ('-', '(X)'))),
+pov_head AS (
+  SELECT *, row_number() OVER (PARTITION BY report_id ORDER BY line_no) AS pos FROM pov_lines),
+pov_grouped AS (
+  SELECT *, {_rules_sql(P.POVERTY_RULES)} AS age_group FROM pov_head WHERE pos <= {P.POVERTY_HEAD_ROWS}),
+pov_first AS (
+  SELECT *, row_number() OVER (PARTITION BY report_id, age_group ORDER BY line_no) AS k
+  FROM pov_grouped WHERE age_group IS NOT NULL),
+pov AS (
+  SELECT geo_id, vintage, age_group, {_number_sql('c2')} AS poverty_total,
+         {_number_sql('c4')} AS poverty_count, {_number_sql('c6')} AS poverty_percent
+  FROM pov_first WHERE k = 1)"""
+
+
+def _fold_sql(code: str, rules: Sequence[tuple[str, str]], name: str) -> str:
+    count_cell, pct_cell = P.VALUE_CELLS[code][1], P.VALUE_CELLS[code][2]
+    if code == P.UNINSURED:
+        select_rows = f"l.line_no BETWEEN 3 AND {2 + P.UNINSURED_HEAD_ROWS}"
+        marks = ""
+        join_marks = ""
+    else:
+        marker = P.SECTION_MARKERS[code]
+        marks = f"""{name}_marks AS (
+  SELECT l.report_id, min(l.line_no) AS marker_line
+  FROM report_lines l JOIN cur c ON l.report_id = c.report_id
+  WHERE c.table_code = '{code}' AND contains(l.c1, '{marker}') GROUP BY l.report_id),
+"""
+        join_marks = f"JOIN {name}_marks m ON l.report_id = m.report_id"
+        words = " OR ".join(f"contains(l.c1, '{w}')" for w in P.COVER_LABEL_WORDS)
+        select_rows = f"l.line_no >= 3 AND l.line_no > m.marker_line AND ({words})"
+    return f"""{marks}{name}_bands AS (
+  SELECT c.geo_id, c.vintage, l.line_no, {_rules_sql(rules).replace('c1', 'l.c1')} AS age_group,
+         {_number_sql('l.c2')} AS total, {_number_sql('l.' + count_cell)} AS cnt,
+         {_number_sql('l.' + pct_cell)} AS pct
+  FROM report_lines l JOIN cur c ON l.report_id = c.report_id {join_marks}
+  WHERE c.table_code = '{code}' AND {select_rows}),
+{name} AS (
+  SELECT geo_id, vintage, age_group,
+         arg_min(total, line_no) FILTER (WHERE total IS NOT NULL) AS {name}_total,
+         coalesce(sum(cnt), 0) AS {name}_count,
+         CASE WHEN count(pct) > 0 THEN sum(pct::DECIMAL(38,6))::DOUBLE / count(pct) END AS {name}_percent
+  FROM {name}_bands WHERE age_group IS NOT NULL GROUP BY geo_id, vintage, age_group)"""
+
+
+_FOLDS = {
+    P.PRIVATE: (P.PRIVATE_RULES, "private"),
+    P.PUBLIC: (P.PUBLIC_RULES, "public"),
+    P.UNINSURED: (P.UNINSURED_RULES, "uninsured"),
+}
+
+POVERTY_BY_AGE_SQL = f"""WITH {_poverty_rows_sql()}
+SELECT geo_id, age_group, poverty_total, poverty_count, poverty_percent FROM pov"""
+
+
+def _single_fold_sql(code: str) -> str:
+    rules, name = _FOLDS[code]
+    return f"""WITH {_CURRENT_SQL.format(per='geo_id, table_code')},
+{_fold_sql(code, rules, name)}
+SELECT geo_id, age_group, {name}_total, {name}_count, {name}_percent FROM {name}"""
+
+
+PRIVATE_COVER_BY_AGE_SQL = _single_fold_sql(P.PRIVATE)
+PUBLIC_COVER_BY_AGE_SQL = _single_fold_sql(P.PUBLIC)
+UNINSURED_BY_AGE_SQL = _single_fold_sql(P.UNINSURED)
+
+
+def _profile_sql(per: str, keys: str) -> str:
+    folds = ",\n".join(_fold_sql(code, rules, name) for code, (rules, name) in _FOLDS.items())
+    key_list = [k.strip() for k in keys.split(",")]
+    using = ", ".join([*key_list, "age_group"])
+    groups = " UNION ".join(
+        f"SELECT {keys}, age_group FROM {n}" for n in ("pov", "private", "public", "uninsured")
+    )
+    whole = "CAST(trunc({}) AS BIGINT)"
+    return f"""WITH {_poverty_rows_sql(per)},
+{folds},
+keys AS ({groups})
+SELECT {keys}, k.age_group,
+  CAST(CASE k.age_group WHEN '18 and under' THEN 1 WHEN '19-34' THEN 2 WHEN '35-64' THEN 3 WHEN '65+' THEN 4 END AS INTEGER) AS age_rank,
+  {whole.format('coalesce(poverty_total, private_total, public_total, uninsured_total)')} AS total_pop,
+  {whole.format('poverty_count')} AS poverty_count, poverty_percent,
+  {whole.format('private_count')} AS private_count, private_percent,
+  {whole.format('public_count')} AS public_count, public_percent,
+  {whole.format('uninsured_count')} AS uninsured_count, uninsured_percent
+FROM keys k
+LEFT JOIN pov USING ({using})
+LEFT JOIN private USING ({using})
+LEFT JOIN public USING ({using})
+LEFT JOIN uninsured USING ({using})"""
+
+
+AGE_PROFILE_SQL = _profile_sql("geo_id, table_code", "geo_id")
+AGE_PROFILE_BY_VINTAGE_SQL = _profile_sql("geo_id, table_code, vintage", "geo_id, vintage")
