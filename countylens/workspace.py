@@ -29,3 +29,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder ``<checkpoint root>/countylens/<name>-<unique>``."""
     return os.path.join(checkpoint_root(spark), "countylens", f"{name}-{uuid.uuid4().hex}")
+
+
+def ensure_rdd_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write under the shared checkpoint folder.
+
+    Keeps a folder the context already has; otherwise uses
+    ``<checkpoint root>/rdd``.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = os.path.join(checkpoint_root(spark), "rdd")
+    sc.setCheckpointDir(folder)
+    return folder
