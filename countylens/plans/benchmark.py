@@ -16,12 +16,11 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from countylens.functions.rounding import exact_sum, half_up_mean
 from countylens.plans.estimates import CRUDE, curated_estimates
 from countylens.sources.csv import scan_csv, sink_csv
-from countylens.sources.tables import read_table
+from countylens.sources.tables import BOOLEAN, DOUBLE, LONG, STRING, columns, read_table
 from countylens.workspace import fresh_dir
 
 COMPARISON_COLUMNS = (
@@ -235,9 +234,16 @@ def measure_catalog_check(
     return checked
 
 
-COMPARISON_CSV_SCHEMA = StructType.fromDDL(
-    "row_no bigint, disparity string, measure string, local_avg double, state_avg double, "
-    "national_avg double, target double, is_manual boolean, geo_id bigint"
+COMPARISON_CSV_SCHEMA = columns(
+    ("row_no", LONG),
+    ("disparity", STRING),
+    ("measure", STRING),
+    ("local_avg", DOUBLE),
+    ("state_avg", DOUBLE),
+    ("national_avg", DOUBLE),
+    ("target", DOUBLE),
+    ("is_manual", BOOLEAN),
+    ("geo_id", LONG),
 )
 
 

@@ -10,45 +10,118 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+LONG, INT, STRING = LongType(), IntegerType(), StringType()
+DOUBLE, TIMESTAMP, BOOLEAN = DoubleType(), TimestampType(), BooleanType()
+
+
+def columns(*fields: tuple[str, DataType]) -> StructType:
+    """A schema of nullable columns, in order."""
+    return StructType([StructField(name, kind, True) for name, kind in fields])
+
 
 SCHEMAS: dict[str, StructType] = {
-    "geo_areas": StructType.fromDDL(
-        "geo_id bigint, geo_code string, geo_name string, state_abbr string, "
-        "state_desc string, population bigint"
-    ),
-    "area_places": StructType.fromDDL(
-        "location_id bigint, geo_id bigint, place_name string, state_desc string, "
-        "pop_share double, listed_at timestamp"
-    ),
-    "place_measures": StructType.fromDDL(
-        "year int, state_abbr string, state_desc string, location_name string, "
-        "location_id bigint, data_source string, category string, category_id string, "
-        "measure string, measure_id string, data_value_unit string, "
-        "data_value_type string, data_value_type_id string, data_value double, "
-        "data_value_footnote_symbol string, data_value_footnote string, "
-        "low_confidence_limit double, high_confidence_limit double, "
-        "total_population bigint, geolocation string, release int, loaded_at timestamp"
-    ),
-    "report_files": StructType.fromDDL(
-        "report_id bigint, geo_id bigint, table_code string, vintage int, "
-        "file_name string, exported_at timestamp"
-    ),
-    "report_lines": StructType.fromDDL(
-        "report_id bigint, line_no int, c1 string, c2 string, c3 string, c4 string, "
-        "c5 string, c6 string, c7 string, c8 string, c9 string, c10 string, c11 string"
-    ),
-    "measure_targets": StructType.fromDDL(
-        "target_id bigint, disparity string, measure string, target double"
-    ),
-    "manual_measures": StructType.fromDDL(
-        "entry_id bigint, geo_id bigint, disparity string, measure string, "
-        "local_avg double, state_avg double, national_avg double, target double, "
-        "entered_at timestamp"
-    ),
-    "kpi_edits": StructType.fromDDL(
-        "session_id bigint, seq bigint, geo_id bigint, choice string, row bigint, "
-        "col bigint, value string, sent_at timestamp, received_at timestamp"
+    "geo_areas": columns(
+        ("geo_id", LONG),
+        ("geo_code", STRING),
+        ("geo_name", STRING),
+        ("state_abbr", STRING),
+        ("state_desc", STRING),
+        ("population", LONG),
+    ),
+    "area_places": columns(
+        ("location_id", LONG),
+        ("geo_id", LONG),
+        ("place_name", STRING),
+        ("state_desc", STRING),
+        ("pop_share", DOUBLE),
+        ("listed_at", TIMESTAMP),
+    ),
+    "place_measures": columns(
+        ("year", INT),
+        ("state_abbr", STRING),
+        ("state_desc", STRING),
+        ("location_name", STRING),
+        ("location_id", LONG),
+        ("data_source", STRING),
+        ("category", STRING),
+        ("category_id", STRING),
+        ("measure", STRING),
+        ("measure_id", STRING),
+        ("data_value_unit", STRING),
+        ("data_value_type", STRING),
+        ("data_value_type_id", STRING),
+        ("data_value", DOUBLE),
+        ("data_value_footnote_symbol", STRING),
+        ("data_value_footnote", STRING),
+        ("low_confidence_limit", DOUBLE),
+        ("high_confidence_limit", DOUBLE),
+        ("total_population", LONG),
+        ("geolocation", STRING),
+        ("release", INT),
+        ("loaded_at", TIMESTAMP),
+    ),
+    "report_files": columns(
+        ("report_id", LONG),
+        ("geo_id", LONG),
+        ("table_code", STRING),
+        ("vintage", INT),
+        ("file_name", STRING),
+        ("exported_at", TIMESTAMP),
+    ),
+    "report_lines": columns(
+        ("report_id", LONG),
+        ("line_no", INT),
+        ("c1", STRING),
+        ("c2", STRING),
+        ("c3", STRING),
+        ("c4", STRING),
+        ("c5", STRING),
+        ("c6", STRING),
+        ("c7", STRING),
+        ("c8", STRING),
+        ("c9", STRING),
+        ("c10", STRING),
+        ("c11", STRING),
+    ),
+    "measure_targets": columns(
+        ("target_id", LONG),
+        ("disparity", STRING),
+        ("measure", STRING),
+        ("target", DOUBLE),
+    ),
+    "manual_measures": columns(
+        ("entry_id", LONG),
+        ("geo_id", LONG),
+        ("disparity", STRING),
+        ("measure", STRING),
+        ("local_avg", DOUBLE),
+        ("state_avg", DOUBLE),
+        ("national_avg", DOUBLE),
+        ("target", DOUBLE),
+        ("entered_at", TIMESTAMP),
+    ),
+    "kpi_edits": columns(
+        ("session_id", LONG),
+        ("seq", LONG),
+        ("geo_id", LONG),
+        ("choice", STRING),
+        ("row", LONG),
+        ("col", LONG),
+        ("value", STRING),
+        ("sent_at", TIMESTAMP),
+        ("received_at", TIMESTAMP),
     ),
 }
 

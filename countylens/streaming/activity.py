@@ -17,15 +17,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from countylens.sources.tables import LONG, TIMESTAMP, columns
 from countylens.streaming.common import latest_batch_rows, read_log, stream_table, write_batch
 from countylens.workspace import fresh_dir
 
 LATENESS = "48 hours"
 WINDOW = "1 hour"
-ACTIVITY_SCHEMA = StructType.fromDDL(
-    "geo_id bigint, window_start timestamp, n_edits bigint, n_sessions bigint"
+ACTIVITY_SCHEMA = columns(
+    ("geo_id", LONG),
+    ("window_start", TIMESTAMP),
+    ("n_edits", LONG),
+    ("n_sessions", LONG),
 )
 
 

@@ -15,10 +15,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from countylens.plans.reports import age_profile
-from countylens.sources.tables import SCHEMAS
+from countylens.sources.tables import DOUBLE, INT, LONG, SCHEMAS, STRING, columns
 from countylens.streaming.common import (
     BATCH_COLUMN,
     read_log,
@@ -28,12 +27,21 @@ from countylens.streaming.common import (
 )
 from countylens.workspace import fresh_dir
 
-PROFILE_SCHEMA = StructType.fromDDL(
-    "geo_id bigint, age_group string, age_rank int, total_pop bigint, poverty_count bigint, "
-    "poverty_percent double, private_count bigint, private_percent double, public_count bigint, "
-    "public_percent double, uninsured_count bigint, uninsured_percent double"
+PROFILE_SCHEMA = columns(
+    ("geo_id", LONG),
+    ("age_group", STRING),
+    ("age_rank", INT),
+    ("total_pop", LONG),
+    ("poverty_count", LONG),
+    ("poverty_percent", DOUBLE),
+    ("private_count", LONG),
+    ("private_percent", DOUBLE),
+    ("public_count", LONG),
+    ("public_percent", DOUBLE),
+    ("uninsured_count", LONG),
+    ("uninsured_percent", DOUBLE),
 )
-TOUCHED_SCHEMA = StructType.fromDDL("geo_id bigint")
+TOUCHED_SCHEMA = columns(("geo_id", LONG))
 FILE_COLUMNS = [f.name for f in SCHEMAS["report_files"].fields]
 LINE_COLUMNS = [f.name for f in SCHEMAS["report_lines"].fields]
 
