@@ -17,7 +17,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from countylens.functions.rounding import exact_sum, half_up_mean
+from countylens.functions.rounding import exact_sum, half_up_mean, half_up_mean_sql
 from countylens.plans.estimates import CRUDE, curated_estimates
 from countylens.sources.csv import scan_csv, sink_csv
 from countylens.sources.tables import BOOLEAN, DOUBLE, LONG, STRING, columns, read_table
@@ -58,6 +58,11 @@ def _scoped_means(place_agg: DataFrame, local: DataFrame, scope_key: str) -> Dat
     )
 
 
+def _computed_only(name: str) -> Column:
+    """Sort key that orders computed rows by ``name`` and leaves manual rows tied."""
+    return F.when(~F.col("is_manual"), F.col(name))
+
+
 def _with_manual(computed: DataFrame, measure_targets: DataFrame, manual_measures: DataFrame) -> DataFrame:
     """Attach targets, append manual rows and number each area's rows."""
     targets = measure_targets.select("disparity", "measure", "target")
@@ -80,7 +85,7 @@ def _with_manual(computed: DataFrame, measure_targets: DataFrame, manual_measure
         "entry_id",
     )
     order = Window.partitionBy("geo_id").orderBy(
-        "is_manual", "disparity", "measure", "entered_at", "entry_id"
+        "is_manual", _computed_only("disparity"), _computed_only("measure"), "entered_at", "entry_id"
     )
     return rows.unionByName(manual).select(
         "geo_id",
@@ -312,3 +317,49 @@ def measure_catalog_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_catalog_check(
         read_table(spark, data_dir, "measure_targets"), read_table(spark, data_dir, "place_measures")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables)
+
+_ORDERED_ROWS_SQL = """
+SELECT geo_id,
+       row_number() OVER (PARTITION BY geo_id ORDER BY is_manual,
+         CASE WHEN NOT is_manual THEN disparity END NULLS FIRST,
+         CASE WHEN NOT is_manual THEN measure END NULLS FIRST,
+         entered_at NULLS FIRST, entry_id NULLS FIRST) AS row_no,
+       disparity, measure, local_avg, state_avg, national_avg, target, is_manual
+FROM (SELECT * FROM computed UNION ALL
+      SELECT geo_id, disparity, measure, local_avg, state_avg, national_avg, target,
+             TRUE AS is_manual, entered_at, entry_id FROM manual_measures)"""
+
+
+def _means_sql(local_from: str, facts: str) -> str:
+    return f"""WITH facts AS ({facts}),
+local AS ({local_from}),
+st AS (SELECT state_desc, measure, sum(data_value::DECIMAL(38,6)) AS s, count(data_value) AS n
+       FROM facts GROUP BY state_desc, measure),
+na AS (SELECT measure, sum(data_value::DECIMAL(38,6)) AS s, count(data_value) AS n
+       FROM facts GROUP BY measure),
+computed AS (
+  SELECT l.geo_id, t.disparity, l.measure,
+         {half_up_mean_sql('l.s', 'l.n')} AS local_avg,
+         {half_up_mean_sql('st.s', 'st.n')} AS state_avg,
+         {half_up_mean_sql('na.s', 'na.n')} AS national_avg,
+         t.target, FALSE AS is_manual, NULL::TIMESTAMP AS entered_at, NULL::BIGINT AS entry_id
+  FROM local l
+  LEFT JOIN st ON st.state_desc = l.state_desc AND st.measure = l.measure
+  LEFT JOIN na ON na.measure = l.measure
+  JOIN measure_targets t ON t.measure = l.measure)
+{_ORDERED_ROWS_SQL}"""
+
+
+BENCHMARK_COMPARISON_SQL = _means_sql(
+    """SELECT n.geo_id, n.state_desc, f.measure, sum(f.data_value::DECIMAL(38,6)) AS s, count(f.data_value) AS n
+       FROM (SELECT DISTINCT ap.geo_id, ap.place_name, g.state_desc
+             FROM area_places ap JOIN geo_areas g ON g.geo_id = ap.geo_id) n
+       JOIN facts f ON f.state_desc = n.state_desc AND f.location_name = n.place_name
+       GROUP BY n.geo_id, n.state_desc, f.measure""",
+    """SELECT state_desc, location_name, measure, data_value FROM place_measures
+       WHERE measure IN (SELECT measure FROM measure_targets)""",
+)

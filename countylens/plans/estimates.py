@@ -416,3 +416,95 @@ def late_loaded_estimates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return release_revisions(_facts(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables)
+
+_VALID_SQL = """NOT coalesce(data_value < 0 OR data_value > 100, FALSE)
+  AND NOT coalesce(low_confidence_limit < 0 OR low_confidence_limit > 100
+                   OR high_confidence_limit < 0 OR high_confidence_limit > 100, FALSE)
+  AND NOT coalesce(low_confidence_limit > high_confidence_limit, FALSE)
+  AND NOT (data_value IS NULL AND data_value_footnote_symbol IS NULL)"""
+
+_REST = [c for c in CURATED_COLUMNS if c not in (*ESTIMATE_KEY, "release")]
+_REST_DESC = ", ".join(f"{c} DESC NULLS LAST" for c in _REST)
+_KEY_SQL = ", ".join(ESTIMATE_KEY)
+_COLUMNS_SQL = ", ".join(CURATED_COLUMNS)
+
+INGEST_PLACE_MEASURES_SQL = f"""SELECT {_COLUMNS_SQL} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {_KEY_SQL}, release ORDER BY {_REST_DESC}) AS k
+  FROM place_measures WHERE {_VALID_SQL}) WHERE k = 1"""
+
+CURATED_SQL = f"""SELECT {_COLUMNS_SQL} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {_KEY_SQL} ORDER BY release DESC, {_REST_DESC}) AS k
+  FROM place_measures WHERE {_VALID_SQL}) WHERE k = 1"""
+
+UPSERT_PLACE_MEASURES_SQL = CURATED_SQL
+
+SUPPRESSION_RATES_SQL = """SELECT state_abbr, measure_id, count(*) AS n_rows,
+  count(*) FILTER (WHERE data_value IS NULL) AS n_suppressed,
+  (count(*) FILTER (WHERE data_value IS NULL))::DOUBLE / count(*) AS share
+FROM place_measures GROUP BY state_abbr, measure_id"""
+
+STATE_MEASURE_MEANS_SQL = f"""SELECT state_abbr, measure_id, data_value_type_id, count(*) AS n_rows,
+  count(data_value) AS n_values,
+  CASE WHEN count(data_value) > 0 THEN sum(data_value::DECIMAL(38,6))::DOUBLE / count(data_value) END AS mean_value,
+  min(data_value) AS min_value, max(data_value) AS max_value, stddev_samp(data_value) AS stddev_value
+FROM ({CURATED_SQL}) GROUP BY state_abbr, measure_id, data_value_type_id"""
+
+CI_WIDTH_BY_MEASURE_SQL = f"""SELECT state_abbr, measure_id, data_value_type_id, count(*) AS n,
+  avg(high_confidence_limit - low_confidence_limit) AS mean_width,
+  max(high_confidence_limit - low_confidence_limit) AS max_width,
+  count(*) FILTER (WHERE high_confidence_limit - low_confidence_limit > 5) AS n_wide
+FROM ({CURATED_SQL})
+WHERE low_confidence_limit IS NOT NULL AND high_confidence_limit IS NOT NULL
+  AND low_confidence_limit <= high_confidence_limit
+GROUP BY state_abbr, measure_id, data_value_type_id"""
+
+MEASURE_ROLLUP_SQL = f"""WITH facts AS (
+  SELECT c.state_abbr, p.category, c.measure_id, c.data_value
+  FROM ({CURATED_SQL}) c
+  JOIN (SELECT location_id, measure_id, data_value_type_id, release, max(category) AS category
+        FROM place_measures GROUP BY ALL) p
+    USING (location_id, measure_id, data_value_type_id, release)
+  WHERE c.data_value_type_id = '{CRUDE}')
+SELECT CASE GROUPING(state_abbr, category, measure_id) WHEN 0 THEN 'measure' WHEN 1 THEN 'category'
+         WHEN 3 THEN 'state' ELSE 'nation' END AS level,
+  state_abbr, category, measure_id, count(data_value) AS n_values,
+  CASE WHEN count(data_value) > 0 THEN sum(data_value::DECIMAL(38,6))::DOUBLE / count(data_value) END AS mean_value
+FROM facts GROUP BY ROLLUP (state_abbr, category, measure_id)"""
+
+PLACE_NAME_COLLISIONS_SQL = """SELECT state_desc, location_name, count(*) AS n_places,
+  list_sort(list(location_id)) AS location_ids
+FROM (SELECT DISTINCT state_desc, location_name, location_id FROM place_measures)
+GROUP BY state_desc, location_name HAVING count(*) > 1"""
+
+LATE_LOADED_ESTIMATES_SQL = """WITH rows AS (
+  SELECT DISTINCT location_id, measure_id, data_value_type_id, release, loaded_at FROM place_measures),
+firsts AS (SELECT release, min(loaded_at) AS first_load FROM place_measures GROUP BY release)
+SELECT location_id, measure_id, data_value_type_id, r.release, loaded_at,
+  floor((epoch_us(loaded_at) - epoch_us(first_load)) / 86400000000)::BIGINT AS lag_days
+FROM rows r JOIN firsts f ON f.release = r.release
+WHERE loaded_at > first_load + INTERVAL 30 DAY"""
+
+RELEASE_REVISIONS_SQL = f"""WITH rows AS ({INGEST_PLACE_MEASURES_SQL}),
+ends AS (
+  SELECT {_KEY_SQL}, min(release) AS first_release, max(release) AS last_release
+  FROM rows GROUP BY {_KEY_SQL} HAVING min(release) < max(release))
+SELECT e.location_id, e.measure_id, e.data_value_type_id, first_release, last_release,
+  f.data_value AS first_value, l.data_value AS last_value, l.data_value - f.data_value AS change
+FROM ends e
+JOIN rows f ON f.location_id = e.location_id AND f.measure_id = e.measure_id
+  AND f.data_value_type_id = e.data_value_type_id AND f.release = e.first_release
+JOIN rows l ON l.location_id = e.location_id AND l.measure_id = e.measure_id
+  AND l.data_value_type_id = e.data_value_type_id AND l.release = e.last_release
+WHERE f.data_value IS DISTINCT FROM l.data_value"""
+
+PLACE_MEASURE_COMPLETENESS_SQL = f"""WITH facts AS ({CURATED_SQL}),
+pairs AS (SELECT list_sort(list(DISTINCT measure_id || '/' || data_value_type_id)) AS expected FROM facts),
+present AS (SELECT location_id, list(DISTINCT measure_id || '/' || data_value_type_id) AS have
+            FROM facts GROUP BY location_id)
+SELECT location_id, len(missing)::BIGINT AS n_missing, missing FROM (
+  SELECT location_id, list_sort(list_filter(expected, lambda x: NOT list_contains(have, x))) AS missing
+  FROM present, pairs) WHERE len(missing) > 0"""
