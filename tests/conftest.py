@@ -6,6 +6,7 @@ The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import sys
@@ -77,6 +78,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if hasattr(v, "tolist"):
