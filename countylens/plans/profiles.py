@@ -129,12 +129,13 @@ def poverty_uninsured_correlation(profile: DataFrame, geo_areas: DataFrame, min_
     rows = profile.where(x.isNotNull() & y.isNotNull()).join(geo_areas.select("geo_id", "state_abbr"), "geo_id")
     stats = rows.groupBy("state_abbr", "age_group").agg(
         F.count(F.lit(1)).alias("n_areas"),
-        F.corr(x, y).alias("_r"),
+        F.covar_pop(x, y).alias("_cxy"),
         F.var_pop(x).alias("_vx"),
         F.var_pop(y).alias("_vy"),
     )
     defined = (F.col("n_areas") >= min_areas) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
-    return stats.select("state_abbr", "age_group", "n_areas", F.when(defined, F.col("_r")).alias("r"))
+    r = F.try_divide(F.col("_cxy"), F.sqrt(F.col("_vx") * F.col("_vy")))
+    return stats.select("state_abbr", "age_group", "n_areas", F.when(defined, r).alias("r"))
 
 
 def predict_uninsured_rate(profile: DataFrame, min_rows: int = 4, tolerance: float = 1e-10) -> DataFrame:
@@ -160,8 +161,8 @@ def predict_uninsured_rate(profile: DataFrame, min_rows: int = 4, tolerance: flo
         F.var_pop(y).alias("vy"),
     )
     det = F.col("v11") * F.col("v22") - F.col("v12") * F.col("v12")
-    b1 = (F.col("c1") * F.col("v22") - F.col("c2") * F.col("v12")) / det
-    b2 = (F.col("c2") * F.col("v11") - F.col("c1") * F.col("v12")) / det
+    b1 = F.try_divide(F.col("c1") * F.col("v22") - F.col("c2") * F.col("v12"), det)
+    b2 = F.try_divide(F.col("c2") * F.col("v11") - F.col("c1") * F.col("v12"), det)
     full_rank = (det > F.lit(tolerance) * F.col("v11") * F.col("v22")) & (F.col("v11") > 0) & (F.col("v22") > 0)
     fitted = s.where((F.col("n") >= min_rows) & full_rank).select(
         "age_group", "n", "my", "m1", "m2", "c1", "c2", "vy", b1.alias("b_poverty"), b2.alias("b_private")
@@ -173,7 +174,7 @@ def predict_uninsured_rate(profile: DataFrame, min_rows: int = 4, tolerance: flo
         (F.col("my") - F.col("b_poverty") * F.col("m1") - F.col("b_private") * F.col("m2")).alias("intercept"),
         "b_poverty",
         "b_private",
-        F.when(F.col("vy") > 0, explained / F.col("vy")).alias("r2"),
+        F.try_divide(explained, F.col("vy")).alias("r2"),
     )
 
 
