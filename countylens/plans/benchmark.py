@@ -5,9 +5,11 @@ area's listed places, its state and the nation beside the measure's target,
 then appends the area's hand-entered rows.
 
 The facts are pre-aggregated once per (state, place name, measure) with an
-exact decimal sum; the state and national means roll up from that one
-aggregate (Spark reuses its shuffle), and the local mean joins it to the
-area's place names.  Each fact row is read once whatever the number of areas.
+exact decimal sum and that small aggregate is checkpointed; the state and
+national means roll up from it and the local mean joins it to the area's
+place names, so each fact row is read once whatever the number of areas.
+The finished comparison (a few rows per area) is checkpointed as well, since
+the scorecard jobs read it in several branches.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from countylens.functions.rounding import exact_sum, half_up_mean, half_up_mean_
 from countylens.plans.estimates import CRUDE, curated_estimates
 from countylens.sources.csv import scan_csv, sink_csv
 from countylens.sources.tables import BOOLEAN, DOUBLE, LONG, STRING, columns, read_table
-from countylens.workspace import fresh_dir
+from countylens.workspace import fresh_dir, materialize
 
 COMPARISON_COLUMNS = (
     "geo_id",
@@ -87,7 +89,7 @@ def _with_manual(computed: DataFrame, measure_targets: DataFrame, manual_measure
     order = Window.partitionBy("geo_id").orderBy(
         "is_manual", _computed_only("disparity"), _computed_only("measure"), "entered_at", "entry_id"
     )
-    return rows.unionByName(manual).select(
+    numbered = rows.unionByName(manual).select(
         "geo_id",
         F.row_number().over(order).cast("bigint").alias("row_no"),
         "disparity",
@@ -95,6 +97,7 @@ def _with_manual(computed: DataFrame, measure_targets: DataFrame, manual_measure
         *VALUE_COLUMNS,
         "is_manual",
     )
+    return materialize(numbered)
 
 
 def benchmark_comparison(
@@ -117,8 +120,10 @@ def benchmark_comparison(
     facts = place_measures.select("state_desc", "location_name", "measure", "data_value").join(
         tracked, "measure", "left_semi"
     )
-    place_agg = facts.groupBy("state_desc", "location_name", "measure").agg(
-        exact_sum("data_value").alias("_s"), F.count("data_value").alias("_n")
+    place_agg = materialize(
+        facts.groupBy("state_desc", "location_name", "measure").agg(
+            exact_sum("data_value").alias("_s"), F.count("data_value").alias("_n")
+        )
     )
     names = (
         area_places.select("geo_id", F.col("place_name").alias("location_name"))
@@ -148,8 +153,10 @@ def benchmark_comparison_latest(
         .where(F.col("data_value_type_id") == CRUDE)
         .join(tracked, "measure", "left_semi")
     )
-    place_agg = facts.groupBy("location_id", "state_desc", "measure").agg(
-        exact_sum("data_value").alias("_s"), F.count("data_value").alias("_n")
+    place_agg = materialize(
+        facts.groupBy("location_id", "state_desc", "measure").agg(
+            exact_sum("data_value").alias("_s"), F.count("data_value").alias("_n")
+        )
     )
     listed = area_places.select("geo_id", "location_id").distinct()
     local = (

@@ -2,7 +2,7 @@
 
 Each micro-batch of new estimate rows is validated: invalid rows go to the
 quarantine log, and the batch's newest valid row per key goes to the change
-log.  The curated table is the change log merged by key with the newest
+log (one aggregation per batch).  The curated table is the change log merged by key with the newest
 release winning, so the result does not depend on how rows were batched or in
 what order the files arrived, and replaying a batch rewrites the same files.
 """
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from countylens.plans.estimates import (
     CURATED_COLUMNS,
-    ingest_place_measures,
+    curated_estimates,
     merge_estimates,
     quarantined_rows,
 )
@@ -43,7 +43,7 @@ def run_place_measures_upsert(
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         write_batch(quarantined_rows(batch), quarantine, batch_id)
-        write_batch(merge_estimates(None, ingest_place_measures(batch)), changes, batch_id)
+        write_batch(curated_estimates(batch), changes, batch_id)
         batch.unpersist()
 
     stream = stream_table(spark, source_dir, "place_measures", max_files_per_trigger)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -44,3 +44,14 @@ def ensure_rdd_checkpoint_dir(spark: SparkSession) -> str:
     folder = os.path.join(checkpoint_root(spark), "rdd")
     sc.setCheckpointDir(folder)
     return folder
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    For small intermediates that several branches of a plan consume: the
+    input behind them is then read once, and the lineage is cut so a lost
+    executor does not trigger recomputation from the source.
+    """
+    ensure_rdd_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
