@@ -260,8 +260,15 @@ COMPARISON_CSV_SCHEMA = columns(
 
 
 def write_comparison_csv(comparison: DataFrame, path: str) -> None:
-    """Write one headed CSV folder per area (``geo_id=<id>``), ``NA`` for missing."""
-    sink_csv(comparison.repartition("geo_id"), path, partition_by=["geo_id"])
+    """Write one headed CSV folder per area (``geo_id=<id>``), ``NA`` for missing.
+
+    Rows are hash-partitioned by area into the session's shuffle-partition
+    count, so every folder gets one file and the folders are written in
+    parallel.  An area has a bounded number of rows (tracked measures plus its
+    hand-entered rows), so no partition is skewed by one area.
+    """
+    parts = int(comparison.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sink_csv(comparison.repartition(parts, "geo_id"), path, partition_by=["geo_id"])
 
 
 def read_comparison_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -151,10 +151,13 @@ def upsert_into(spark: SparkSession, table_dir: str, incoming: DataFrame) -> Dat
 
 
 def write_ingest(place_measures: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write valid deduplicated estimates by release and state, and the quarantine."""
-    ingest_place_measures(place_measures).write.mode("overwrite").partitionBy(
-        "release", "state_abbr"
-    ).parquet(clean_path)
+    """Write valid deduplicated estimates by release and state, and the quarantine.
+
+    Rows are clustered by the partition columns before the write; adaptive
+    execution splits a hot state across tasks and merges small ones.
+    """
+    clean = ingest_place_measures(place_measures).hint("rebalance", "release", "state_abbr")
+    clean.write.mode("overwrite").partitionBy("release", "state_abbr").parquet(clean_path)
     quarantined_rows(place_measures).write.mode("overwrite").parquet(quarantine_path)
 
 
