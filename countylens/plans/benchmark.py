@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countylens.functions.rounding import exact_sum, half_up_mean, half_up_mean_sql
-from countylens.plans.estimates import CRUDE, curated_estimates
+from countylens.plans.estimates import CRUDE, CURATED_SQL, curated_estimates
 from countylens.sources.csv import scan_csv, sink_csv
 from countylens.sources.tables import BOOLEAN, DOUBLE, LONG, STRING, columns, read_table
 from countylens.workspace import fresh_dir, materialize
@@ -377,3 +377,36 @@ BENCHMARK_COMPARISON_SQL = _means_sql(
     """SELECT state_desc, location_name, measure, data_value FROM place_measures
        WHERE measure IN (SELECT measure FROM measure_targets)""",
 )
+
+BENCHMARK_COMPARISON_LATEST_SQL = _means_sql(
+    """SELECT l.geo_id, g.state_desc, l.measure, l.s, l.n FROM (
+         SELECT a.geo_id, f.measure, sum(f.data_value::DECIMAL(38,6)) AS s, count(f.data_value) AS n
+         FROM (SELECT DISTINCT geo_id, location_id FROM area_places) a
+         JOIN facts f ON f.location_id = a.location_id
+         GROUP BY a.geo_id, f.measure) l
+       JOIN geo_areas g ON g.geo_id = l.geo_id""",
+    f"""SELECT c.location_id, c.state_desc, c.measure, c.data_value FROM ({CURATED_SQL}) c
+       WHERE c.data_value_type_id = '{CRUDE}' AND c.measure IN (SELECT measure FROM measure_targets)""",
+)
+
+MANUAL_LATEST_ENTRIES_SQL = """SELECT geo_id, disparity, measure, entry_id, local_avg, state_avg, national_avg, target,
+  n_entries FROM (
+  SELECT *, count(*) OVER (PARTITION BY geo_id, disparity, measure) AS n_entries,
+    row_number() OVER (PARTITION BY geo_id, disparity, measure ORDER BY entered_at DESC, entry_id DESC,
+      local_avg DESC NULLS LAST, state_avg DESC NULLS LAST, national_avg DESC NULLS LAST,
+      target DESC NULLS LAST) AS k
+  FROM manual_measures) WHERE k = 1"""
+
+CATEGORY_CHOICES_SQL = f"""WITH comparison AS ({BENCHMARK_COMPARISON_SQL})
+SELECT DISTINCT geo_id, 0 AS rank, 'All' AS choice FROM comparison
+UNION ALL
+SELECT geo_id, CAST(row_number() OVER (PARTITION BY geo_id ORDER BY first_row) AS INTEGER) AS rank,
+  disparity AS choice
+FROM (SELECT geo_id, disparity, min(row_no) AS first_row FROM comparison GROUP BY geo_id, disparity)"""
+
+BENCHMARK_STATE_SUMMARY_SQL = f"""WITH comparison AS ({BENCHMARK_COMPARISON_SQL})
+SELECT g.state_abbr, c.disparity, c.measure, count(*) AS n_areas,
+  count(*) FILTER (WHERE c.local_avg > c.state_avg) AS n_above,
+  count(*) FILTER (WHERE c.local_avg <= c.target) AS n_at_or_below_target
+FROM comparison c JOIN geo_areas g ON g.geo_id = c.geo_id
+WHERE NOT c.is_manual GROUP BY g.state_abbr, c.disparity, c.measure"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from countylens.functions.rounding import shortest_decimal_text
 from countylens.operators.selection import level_rank
 from countylens.plans import presets as P
-from countylens.plans.reports import age_profile, band_rows, export_lines
+from countylens.plans.reports import AGE_PROFILE_SQL, age_profile, band_rows, export_lines
 from countylens.sources.tables import read_table
 
 SERIES = (("Private Insurance", "private"), ("Public Insurance", "public"), ("Uninsured", "uninsured"))
@@ -208,3 +208,44 @@ def poverty_uninsured_correlation_job(spark: SparkSession, data_dir: str) -> Dat
 
 def predict_uninsured_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_uninsured_rate(_profile(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables)
+
+
+def _shortest_sql(value: str) -> str:
+    return f"regexp_replace(CAST(CAST(round({value}, 1) AS DECIMAL(38,1)) AS VARCHAR), '[.]0$', '')"
+
+
+_RANK_SQL = (
+    "CAST(CASE {0} WHEN '18 and under' THEN 1 WHEN '19-34' THEN 2 WHEN '35-64' THEN 3 "
+    "WHEN '65+' THEN 4 END AS INTEGER)"
+)
+
+POVERTY_RATE_SERIES_SQL = f"""SELECT geo_id, age_group AS x, {_RANK_SQL.format('age_group')} AS x_rank,
+  poverty_percent AS y,
+  'Poverty Rate: ' || {_shortest_sql('poverty_percent')} || ' %' || chr(10) || 'Count (individuals): '
+    || coalesce(CAST(poverty_count AS VARCHAR), 'NA') AS hover
+FROM ({AGE_PROFILE_SQL})
+WHERE poverty_percent IS NOT NULL AND age_group IN ('18 and under', '19-34', '35-64', '65+')"""
+
+COVERAGE_SERIES_SQL = f"""WITH profile AS ({AGE_PROFILE_SQL}),
+long AS (
+  SELECT geo_id, age_group, 'Private Insurance' AS series, private_percent AS y, private_count AS count FROM profile
+  UNION ALL SELECT geo_id, age_group, 'Public Insurance', public_percent, public_count FROM profile
+  UNION ALL SELECT geo_id, age_group, 'Uninsured', uninsured_percent, uninsured_count FROM profile)
+SELECT geo_id, age_group AS x, {_RANK_SQL.format('age_group')} AS x_rank, series, y, count,
+  series || ': ' || coalesce({_shortest_sql('y')}, 'NA') || ' %<br>Count: '
+    || coalesce(CAST(count AS VARCHAR), 'NA') AS hover
+FROM long"""
+
+STATE_AGE_ROLLUP_SQL = f"""SELECT g.state_abbr, p.age_group, count(*) AS n_areas, sum(p.total_pop)::BIGINT AS total_pop,
+  sum(p.poverty_count)::BIGINT AS poverty_count, sum(p.private_count)::BIGINT AS private_count,
+  sum(p.public_count)::BIGINT AS public_count, sum(p.uninsured_count)::BIGINT AS uninsured_count,
+  CASE WHEN sum(p.total_pop) FILTER (WHERE p.poverty_count IS NOT NULL AND p.total_pop IS NOT NULL) <> 0
+       THEN 100.0 * sum(p.poverty_count) FILTER (WHERE p.poverty_count IS NOT NULL AND p.total_pop IS NOT NULL)
+            / sum(p.total_pop) FILTER (WHERE p.poverty_count IS NOT NULL AND p.total_pop IS NOT NULL) END
+    AS poverty_rate
+FROM ({AGE_PROFILE_SQL}) p JOIN geo_areas g ON g.geo_id = p.geo_id
+GROUP BY g.state_abbr, p.age_group"""

@@ -376,7 +376,7 @@ def age_profile_by_vintage_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB, over views named after the tables)
 
 
-def _number_sql(cell: str) -> str:
+def number_sql(cell: str) -> str:
     """SQL form of :func:`parse_report_number` for one cell."""
     text = f"replace(regexp_replace({cell}, '%', ''), ',', '')"
     return (
@@ -410,8 +410,8 @@ pov_first AS (
   SELECT *, row_number() OVER (PARTITION BY report_id, age_group ORDER BY line_no) AS k
   FROM pov_grouped WHERE age_group IS NOT NULL),
 pov AS (
-  SELECT geo_id, vintage, age_group, {_number_sql('c2')} AS poverty_total,
-         {_number_sql('c4')} AS poverty_count, {_number_sql('c6')} AS poverty_percent
+  SELECT geo_id, vintage, age_group, {number_sql('c2')} AS poverty_total,
+         {number_sql('c4')} AS poverty_count, {number_sql('c6')} AS poverty_percent
   FROM pov_first WHERE k = 1)"""
 
 
@@ -433,8 +433,8 @@ def _fold_sql(code: str, rules: Sequence[tuple[str, str]], name: str) -> str:
         select_rows = f"l.line_no >= 3 AND l.line_no > m.marker_line AND ({words})"
     return f"""{marks}{name}_bands AS (
   SELECT c.geo_id, c.vintage, l.line_no, {_rules_sql(rules).replace('c1', 'l.c1')} AS age_group,
-         {_number_sql('l.c2')} AS total, {_number_sql('l.' + count_cell)} AS cnt,
-         {_number_sql('l.' + pct_cell)} AS pct
+         {number_sql('l.c2')} AS total, {number_sql('l.' + count_cell)} AS cnt,
+         {number_sql('l.' + pct_cell)} AS pct
   FROM report_lines l JOIN cur c ON l.report_id = c.report_id {join_marks}
   WHERE c.table_code = '{code}' AND {select_rows}),
 {name} AS (
