@@ -2,8 +2,9 @@
 
 Jobs that materialize output (profile tables, CSV copies, streaming
 checkpoints) write under the shared folder the cluster names in
-``spark.checkpoint.dir``, never under a machine-local temporary folder, so
-the output survives the loss of any executor.
+``spark.checkpoint.dir`` (or, when that is unset, under the session's
+warehouse folder), never under a machine-local temporary folder, so the
+output survives the loss of any executor.
 """
 
 from __future__ import annotations
@@ -15,14 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises if none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for job output and checkpoints.
+
+    ``spark.checkpoint.dir`` when the session names one, else the context's
+    checkpoint folder, else ``countylens-checkpoints`` under the session's
+    warehouse folder (``spark.sql.warehouse.dir``), which the cluster also
+    names as shared storage.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for job output"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = os.path.join(warehouse, "countylens-checkpoints")
     return root
 
 
