@@ -35,7 +35,7 @@ def _heading(label: str, width: int) -> list[str]:
     return [label] + [""] * (width - 1)
 
 
-def poverty_lines(area: str = "Haralson County, Georgia") -> list[list[str]]:
+def poverty_lines(area: str = "Dunmere County, Westland") -> list[list[str]]:
     rows = [
         _header(area, ["Total", "Below poverty level", "Percent below poverty level"]),
         _row("Population for whom poverty status is determined", "30,445", "4,596", "15.1%"),
@@ -95,7 +95,7 @@ PUBLIC_VALUES = [
 ]
 
 
-def cover_lines(kind: str, area: str = "Haralson County, Georgia") -> list[list[str]]:
+def cover_lines(kind: str, area: str = "Dunmere County, Westland") -> list[list[str]]:
     values = PRIVATE_VALUES if kind == "PRIVATE" else PUBLIC_VALUES
     whole = ("18,838", "61.90%") if kind == "PRIVATE" else ("11,634", "38.30%")
     rows = [
@@ -131,7 +131,7 @@ UNINSURED_VALUES = [
 ]
 
 
-def uninsured_lines(area: str = "Haralson County, Georgia") -> list[list[str]]:
+def uninsured_lines(area: str = "Dunmere County, Westland") -> list[list[str]]:
     labels = ["Under 6 years", *_COVER_BANDS[1:8], "75 years and older"]
     rows = [
         _header(area, ["Total", "Insured", "Percent Insured", "Uninsured", "Percent Uninsured"]),
