@@ -41,10 +41,8 @@ def run_place_measures_upsert(
     quarantine = os.path.join(work_dir, "quarantine")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         write_batch(quarantined_rows(batch), quarantine, batch_id)
         write_batch(curated_estimates(batch), changes, batch_id)
-        batch.unpersist()
 
     stream = stream_table(spark, source_dir, "place_measures", max_files_per_trigger)
     run_available(stream, apply, os.path.join(work_dir, "checkpoint"))
