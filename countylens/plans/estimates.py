@@ -511,3 +511,12 @@ present AS (SELECT location_id, list(DISTINCT measure_id || '/' || data_value_ty
 SELECT location_id, len(missing)::BIGINT AS n_missing, missing FROM (
   SELECT location_id, list_sort(list_filter(expected, lambda x: NOT list_contains(have, x))) AS missing
   FROM present, pairs) WHERE len(missing) > 0"""
+
+MEASURE_OUTLIERS_SQL = f"""WITH facts AS (SELECT * FROM ({CURATED_SQL}) WHERE data_value IS NOT NULL),
+stats AS (
+  SELECT state_abbr, measure_id, data_value_type_id, avg(data_value) AS m, stddev_samp(data_value) AS sd
+  FROM facts GROUP BY state_abbr, measure_id, data_value_type_id)
+SELECT f.location_id, f.measure_id, f.data_value_type_id, f.state_abbr, f.data_value,
+  (f.data_value - s.m) / s.sd AS z
+FROM facts f JOIN stats s USING (state_abbr, measure_id, data_value_type_id)
+WHERE s.sd > 0 AND abs((f.data_value - s.m) / s.sd) > 3"""
