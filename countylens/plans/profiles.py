@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from countylens.functions.rounding import shortest_decimal_text
 from countylens.operators.selection import level_rank
 from countylens.plans import presets as P
-from countylens.plans.reports import AGE_PROFILE_SQL, age_profile, band_rows, export_lines
+from countylens.plans.reports import AGE_PROFILE_SQL, CURRENT_SQL, age_profile, band_rows, export_lines, fold_sql
 from countylens.sources.tables import read_table
 
 SERIES = (("Private Insurance", "private"), ("Public Insurance", "public"), ("Uninsured", "uninsured"))
@@ -249,3 +249,22 @@ STATE_AGE_ROLLUP_SQL = f"""SELECT g.state_abbr, p.age_group, count(*) AS n_areas
     AS poverty_rate
 FROM ({AGE_PROFILE_SQL}) p JOIN geo_areas g ON g.geo_id = p.geo_id
 GROUP BY g.state_abbr, p.age_group"""
+
+
+def _weighted_sql() -> str:
+    folds = {P.PRIVATE: (P.PRIVATE_RULES, "private"), P.PUBLIC: (P.PUBLIC_RULES, "public"),
+             P.UNINSURED: (P.UNINSURED_RULES, "uninsured")}
+    ctes = ",\n".join(fold_sql(code, rules, name) for code, (rules, name) in folds.items())
+    both = "cnt IS NOT NULL AND total IS NOT NULL"
+    selects = "\nUNION ALL\n".join(
+        f"""SELECT geo_id, age_group, '{name}' AS source,
+  CASE WHEN sum(total) FILTER (WHERE {both}) <> 0
+       THEN 100.0 * sum(cnt) FILTER (WHERE {both}) / sum(total) FILTER (WHERE {both}) END AS weighted_percent,
+  CASE WHEN count(pct) > 0 THEN sum(pct::DECIMAL(38,6))::DOUBLE / count(pct) END AS mean_percent
+FROM {name}_bands WHERE age_group IS NOT NULL GROUP BY geo_id, age_group"""
+        for _, name in folds.values()
+    )
+    return f"WITH {CURRENT_SQL.format(per='geo_id, table_code')},\n{ctes}\n{selects}"
+
+
+WEIGHTED_COVERAGE_RATES_SQL = _weighted_sql()

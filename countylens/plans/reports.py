@@ -390,14 +390,14 @@ def _rules_sql(rules: Sequence[tuple[str, str]]) -> str:
     return f"CASE {cases} END"
 
 
-_CURRENT_SQL = """cur AS (
+CURRENT_SQL = """cur AS (
   SELECT report_id, geo_id, table_code, vintage FROM (
     SELECT *, row_number() OVER (PARTITION BY {per} ORDER BY exported_at DESC, report_id DESC) AS rn
     FROM report_files) WHERE rn = 1)"""
 
 
 def _poverty_rows_sql(per: str = "geo_id, table_code") -> str:
-    return f"""{_CURRENT_SQL.format(per=per)},
+    return f"""{CURRENT_SQL.format(per=per)},
 pov_lines AS (
   SELECT c.geo_id, c.vintage, l.report_id, l.line_no, l.c1, l.c2, l.c4, l.c6
   FROM report_lines l JOIN cur c ON l.report_id = c.report_id
@@ -415,7 +415,7 @@ pov AS (
   FROM pov_first WHERE k = 1)"""
 
 
-def _fold_sql(code: str, rules: Sequence[tuple[str, str]], name: str) -> str:
+def fold_sql(code: str, rules: Sequence[tuple[str, str]], name: str) -> str:
     count_cell, pct_cell = P.VALUE_CELLS[code][1], P.VALUE_CELLS[code][2]
     if code == P.UNINSURED:
         select_rows = f"l.line_no BETWEEN 3 AND {2 + P.UNINSURED_HEAD_ROWS}"
@@ -455,20 +455,20 @@ POVERTY_BY_AGE_SQL = f"""WITH {_poverty_rows_sql()}
 SELECT geo_id, age_group, poverty_total, poverty_count, poverty_percent FROM pov"""
 
 
-def _single_fold_sql(code: str) -> str:
+def _singlefold_sql(code: str) -> str:
     rules, name = _FOLDS[code]
-    return f"""WITH {_CURRENT_SQL.format(per='geo_id, table_code')},
-{_fold_sql(code, rules, name)}
+    return f"""WITH {CURRENT_SQL.format(per='geo_id, table_code')},
+{fold_sql(code, rules, name)}
 SELECT geo_id, age_group, {name}_total, {name}_count, {name}_percent FROM {name}"""
 
 
-PRIVATE_COVER_BY_AGE_SQL = _single_fold_sql(P.PRIVATE)
-PUBLIC_COVER_BY_AGE_SQL = _single_fold_sql(P.PUBLIC)
-UNINSURED_BY_AGE_SQL = _single_fold_sql(P.UNINSURED)
+PRIVATE_COVER_BY_AGE_SQL = _singlefold_sql(P.PRIVATE)
+PUBLIC_COVER_BY_AGE_SQL = _singlefold_sql(P.PUBLIC)
+UNINSURED_BY_AGE_SQL = _singlefold_sql(P.UNINSURED)
 
 
 def _profile_sql(per: str, keys: str) -> str:
-    folds = ",\n".join(_fold_sql(code, rules, name) for code, (rules, name) in _FOLDS.items())
+    folds = ",\n".join(fold_sql(code, rules, name) for code, (rules, name) in _FOLDS.items())
     key_list = [k.strip() for k in keys.split(",")]
     using = ", ".join([*key_list, "age_group"])
     groups = " UNION ".join(
