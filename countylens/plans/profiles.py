@@ -85,7 +85,7 @@ def weighted_coverage_rates(report_files: DataFrame, report_lines: DataFrame) ->
     where both parse; ``mean_percent`` is the profile's unweighted mean.
     """
     codes = (P.PRIVATE, P.PUBLIC, P.UNINSURED)
-    bands = band_rows(export_lines(report_files, report_lines, tables=codes))
+    bands = band_rows(export_lines(report_files, report_lines, tables=codes), tables=codes)
     both = F.col("count").isNotNull() & F.col("total").isNotNull()
     folded = bands.groupBy("geo_id", "age_group", "table_code").agg(
         F.sum(F.when(both, F.col("count"))).alias("_c"),

@@ -80,7 +80,11 @@ def _by_table(table: Column, choices: dict[str, Column]) -> Column:
     return out
 
 
-def band_rows(lines: DataFrame, key_cols: Sequence[str] = ("geo_id",)) -> DataFrame:
+def band_rows(
+    lines: DataFrame,
+    key_cols: Sequence[str] = ("geo_id",),
+    tables: Sequence[str] = P.REPORT_TABLES,
+) -> DataFrame:
     """Age-band rows of current exports, classified and parsed.
 
     ``lines`` are lines of current exports carrying ``table_code`` and
@@ -95,6 +99,9 @@ def band_rows(lines: DataFrame, key_cols: Sequence[str] = ("geo_id",)) -> DataFr
       section heading, to the end of the export, whose label contains
       ``Under``, ``to`` or ``years``; no heading gives no rows;
     * uninsured: the first thirty data rows.
+
+    ``tables`` names the tables present in ``lines``; only their cells are
+    read, so a single-table query does not scan the other tables' columns.
     """
     table, c1, line_no = F.col("table_code"), F.col("c1"), F.col("line_no")
     in_order = Window.partitionBy("report_id").orderBy("line_no")
@@ -105,7 +112,7 @@ def band_rows(lines: DataFrame, key_cols: Sequence[str] = ("geo_id",)) -> DataFr
     poverty_candidate = (table == P.POVERTY) & is_data & not_suppressed(F.col("c6"), P.SUPPRESSED_TOKENS)
     is_marker = _by_table(
         table,
-        {code: c1.contains(marker) for code, marker in P.SECTION_MARKERS.items()},
+        {code: c1.contains(marker) for code, marker in P.SECTION_MARKERS.items() if code in tables},
     )
     positioned = lines.select(
         *key_cols,
@@ -114,39 +121,33 @@ def band_rows(lines: DataFrame, key_cols: Sequence[str] = ("geo_id",)) -> DataFr
         "line_no",
         "c1",
         F.col("c2").alias("total_text"),
-        _by_table(table, {code: F.col(cells[1]) for code, cells in P.VALUE_CELLS.items()}).alias(
+        _by_table(table, {code: F.col(cells[1]) for code, cells in P.VALUE_CELLS.items() if code in tables}).alias(
             "count_text"
         ),
-        _by_table(table, {code: F.col(cells[2]) for code, cells in P.VALUE_CELLS.items()}).alias(
+        _by_table(table, {code: F.col(cells[2]) for code, cells in P.VALUE_CELLS.items() if code in tables}).alias(
             "percent_text"
         ),
         poverty_candidate.alias("poverty_candidate"),
         F.sum(F.when(poverty_candidate, 1).otherwise(0)).over(running).alias("poverty_pos"),
-        F.min(F.when(is_marker, line_no)).over(whole).alias("marker_line"),
+        F.min(F.when(is_marker, line_no)).over(whole).alias("marker_line")
+        if is_marker is not None
+        else F.lit(None).cast("int").alias("marker_line"),
     )
 
-    keep = _by_table(
-        table,
-        {
-            P.POVERTY: F.col("poverty_candidate") & (F.col("poverty_pos") <= P.POVERTY_HEAD_ROWS),
-            P.UNINSURED: is_data & (line_no <= 2 + P.UNINSURED_HEAD_ROWS),
-            P.PRIVATE: is_data
-            & (line_no > F.col("marker_line"))
-            & contains_any(c1, P.COVER_LABEL_WORDS),
-            P.PUBLIC: is_data
-            & (line_no > F.col("marker_line"))
-            & contains_any(c1, P.COVER_LABEL_WORDS),
-        },
-    )
-    age_group = _by_table(
-        table,
-        {
-            P.POVERTY: classify(c1, P.POVERTY_RULES),
-            P.PRIVATE: classify(c1, P.PRIVATE_RULES),
-            P.PUBLIC: classify(c1, P.PUBLIC_RULES),
-            P.UNINSURED: classify(c1, P.UNINSURED_RULES),
-        },
-    )
+    keep_rules = {
+        P.POVERTY: F.col("poverty_candidate") & (F.col("poverty_pos") <= P.POVERTY_HEAD_ROWS),
+        P.UNINSURED: is_data & (line_no <= 2 + P.UNINSURED_HEAD_ROWS),
+        P.PRIVATE: is_data & (line_no > F.col("marker_line")) & contains_any(c1, P.COVER_LABEL_WORDS),
+        P.PUBLIC: is_data & (line_no > F.col("marker_line")) & contains_any(c1, P.COVER_LABEL_WORDS),
+    }
+    group_rules = {
+        P.POVERTY: classify(c1, P.POVERTY_RULES),
+        P.PRIVATE: classify(c1, P.PRIVATE_RULES),
+        P.PUBLIC: classify(c1, P.PUBLIC_RULES),
+        P.UNINSURED: classify(c1, P.UNINSURED_RULES),
+    }
+    keep = _by_table(table, {code: rule for code, rule in keep_rules.items() if code in tables})
+    age_group = _by_table(table, {code: rule for code, rule in group_rules.items() if code in tables})
     return (
         positioned.where(keep)
         .select(
@@ -229,7 +230,7 @@ def _single_source(spark_df: DataFrame, code: str, key_cols: Sequence[str] = ("g
 def source_by_age(report_files: DataFrame, report_lines: DataFrame, code: str) -> DataFrame:
     """Total, count and percent per area and age group from one report table."""
     lines = export_lines(report_files, report_lines, tables=[code])
-    return _single_source(band_rows(lines), code)
+    return _single_source(band_rows(lines, tables=[code]), code)
 
 
 def poverty_by_age(report_files: DataFrame, report_lines: DataFrame) -> DataFrame:
