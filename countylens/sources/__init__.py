@@ -1,6 +1,6 @@
 """Readers and writers: the project's Parquet tables, CSV files and report exports."""
 
-from countylens.sources.tables import SCHEMAS, read_table
+from countylens.sources.tables import SCHEMAS, inline_table, read_table
 from countylens.sources.csv import scan_csv, sink_csv
 
-__all__ = ["SCHEMAS", "read_table", "scan_csv", "sink_csv"]
+__all__ = ["SCHEMAS", "inline_table", "read_table", "scan_csv", "sink_csv"]

@@ -134,3 +134,9 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def inline_table(spark: SparkSession, rows: list[tuple], schema: StructType) -> DataFrame:
+    """A small literal table (targets, hand-entered rows) with its 1-based ``row_no``."""
+    numbered = [(*row, i) for i, row in enumerate(rows, start=1)]
+    return spark.createDataFrame(numbered, StructType([*schema.fields, StructField("row_no", LONG, False)]))

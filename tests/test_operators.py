@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from countylens.operators import frame as O
 from countylens.sources.reports import export_area, scan_report_exports
-from countylens.sources.tables import read_table
+from countylens.sources.tables import SCHEMAS, inline_table, read_table
 from tests.conftest import assert_same_rows
 
 
@@ -92,3 +92,10 @@ def test_export_files_round_trip(spark, sf_small, tmp_path):
     areas = {r.area_label for r in export_area(got).collect()}
     assert len(areas) >= 1 and all("!!" not in a for a in areas)
     assert os.path.exists(tmp_path)
+
+
+def test_inline_table_numbers_rows(spark):
+    targets = inline_table(spark, [(1, "Asthma", "asthma", 35.1), (2, "Access", "cover", None)],
+                           SCHEMAS["measure_targets"])
+    assert [(r.row_no, r.disparity, r.target) for r in targets.orderBy("row_no").collect()] == [
+        (1, "Asthma", 35.1), (2, "Access", None)]
