@@ -77,14 +77,14 @@ def test_filtered_view_rows_and_late_edits(spark):
             (1, 3, 1, "Asthma", 2, 6, "1", 6),  # outside the view
             (1, 4, 1, None, 1, 6, "1", 7),
             (1, 5, 1, "All", 1, 7, "1", 8),
-            (1, 6, 2, "All", 1, 6, "1", 10),
+            (2, 1, 2, "All", 1, 6, "1", 10),  # a session of an area with no comparison rows
         ],
     )
     comparison = _comparison(spark)
     card = {r.row_no: r for r in S.kpi_scorecard(edits, comparison).where("geo_id = 1").collect()}
     assert card[6].progress == 60.0 and card[4].progress == 0.0
-    invalid = {r.seq: r.reason for r in S.invalid_edits(edits, S.base_table(comparison)).collect()}
-    assert invalid == {3: "bad_row", 4: "no_choice", 5: "bad_column", 6: "no_table"}
+    invalid = {(r.session_id, r.seq): r.reason for r in S.invalid_edits(edits, S.base_table(comparison)).collect()}
+    assert invalid == {(1, 3): "bad_row", (1, 4): "no_choice", (1, 5): "bad_column", (2, 1): "no_table"}
     late = {r.seq: r.overtaken_by for r in S.late_edits(edits).collect()}
     assert late == {1: 2}
 
@@ -110,3 +110,11 @@ def test_cell_history_lists_seqs(spark):
     hist = {(r.row_no, r.column): r for r in S.cell_edit_history(edits, _comparison(spark)).collect()}
     assert hist[(1, "progress")].seqs == [1, 3] and hist[(1, "progress")].final_value == 3.0
     assert hist[(1, "target")].n_edits == 1
+
+
+def test_session_keeps_the_area_of_its_first_edit(spark):
+    # The second edit names another area; the session still shows area 1.
+    edits = _edits(spark, [(1, 1, 1, "All", 1, 6, "10", 1), (1, 2, 2, "All", 2, 6, "20", 2)])
+    card = S.kpi_scorecard(edits, _comparison(spark)).orderBy("row_no").collect()
+    assert {r.geo_id for r in card} == {1} and len(card) == len(COMPARISON)
+    assert [r.progress for r in card][:2] == [10.0, 20.0]
