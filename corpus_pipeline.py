@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countylens.llm import near_duplicates, packing, quality
+from countylens.llm import decontamination, near_duplicates, packing, quality, secrets
 from countylens.sources.tables import table_path
 from countylens.workspace import fresh_dir
 
@@ -25,6 +25,16 @@ def near_duplicate_removal(spark: SparkSession, docs: DataFrame, data_dir: str)
     return near_duplicates.keep_one_each(docs)
 
 
+def benchmark_decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents without a passage of any benchmark item."""
+    return decontamination.drop_contaminated(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
+
+
+def secret_redaction(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """All documents, with secrets blanked out."""
+    return secrets.redact_secrets(docs)
+
+
 def sequence_packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pieces of all remaining documents, placed in training sequences."""
     return packing.pack_documents(docs, packing.default_ranks())
@@ -33,6 +43,8 @@ def sequence_packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 STAGES = [
     ("quality rules", quality_rules),
     ("near duplicates", near_duplicate_removal),
+    ("benchmark decontamination", benchmark_decontamination),
+    ("secret scans", secret_redaction),
     ("packing", sequence_packing),
 ]
 
