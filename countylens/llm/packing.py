@@ -20,6 +20,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -90,6 +91,7 @@ def difference(sizes: list[int], windows: int) -> tuple[np.ndarray, int]:
     """
     children: list[tuple[np.ndarray, np.ndarray, int]] = []
     nodes = len(sizes)
+    serial = count(nodes)  # breaks ties between equal spreads
     heap = [(-size, i, np.array([size]), np.array([i])) for i, size in enumerate(sizes)]
     heapq.heapify(heap)
     while len(heap) > 1:
@@ -105,7 +107,7 @@ def difference(sizes: list[int], windows: int) -> tuple[np.ndarray, int]:
         order = np.argsort(-merged, kind="stable")
         merged, parents = merged[order], parents[order]
         spread = merged[0] - (merged[-1] if len(merged) == windows else 0)
-        heapq.heapreplace(heap, (-int(spread), nodes + len(children) + len(heap), merged, parents))
+        heapq.heapreplace(heap, (-int(spread), next(serial), merged, parents))
     _, _, sums, owners = heap[0]
     window = np.zeros(nodes, np.int64)
     window[owners] = np.arange(len(owners))
@@ -159,7 +161,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, sequence: int = SEQUENCE) -
         names = [part.split()[0] for part in PIECES_SCHEMA.split(", ")]
         full: list[tuple] = []
         left: list[tuple] = []
-        leftover = count = 0
+        leftover = seen = 0
 
         def emit(final: bool) -> Iterator[pa.RecordBatch]:
             nonlocal next_id, full, left, leftover
@@ -178,8 +180,8 @@ def pack_documents(docs: DataFrame, ranks_path: str, sequence: int = SEQUENCE) -
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
                 ids = tokenizer.encode(text.as_py() or "") + bytes(4)
-                tokens, count = len(ids) // 4, count + 1
-                for start, length in cuts(tokens, sequence, count % HALVE_EVERY == 0):
+                tokens, seen = len(ids) // 4, seen + 1
+                for start, length in cuts(tokens, sequence, seen % HALVE_EVERY == 0):
                     crc = zlib.crc32(ids[4 * start : 4 * (start + length)])
                     piece = (doc_id.as_py(), start, length, crc, tokens)
                     if length == sequence:

@@ -126,7 +126,7 @@ class Judge:
         examples = materialize(
             training_examples(spark).select("id", "kind", "label", *features(F.col("match"), F.col("before"))))
         rows = VectorAssembler(inputCols=FEATURES, outputCol="vector").transform(examples)
-        model = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=10, maxDepth=3, seed=7).fit(
+        model = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=5, maxDepth=3, seed=7).fit(
             rows.where("id % 10 < 7"))
         self.trees = [(weight, tree.toDebugString) for weight, tree in zip(model.treeWeights, model.trees)]
         scored = examples.where("id % 10 >= 7").withColumn("score", self.score([F.col(name) for name in FEATURES]))
