@@ -162,9 +162,13 @@ def sort_by_levels(df: DataFrame, column: str, levels: Sequence[str], by: Sequen
 
 
 def page_rows(df: DataFrame, order_by: Sequence[str], page: int = 1, size: int = 10,
-              by: Sequence[str] = ("session_id",)) -> DataFrame:
-    """One page of each group's rows in order, with ``position`` and ``total_rows``."""
-    w = Window.partitionBy(*by).orderBy(*order_by)
+              by: Sequence[str] = ("session_id",), tie_break: str = "row_no") -> DataFrame:
+    """One page of each group's rows in order, with ``position`` and ``total_rows``.
+
+    Rows that tie on ``order_by`` follow ``tie_break``, where there is such a
+    column, so that none repeats or goes missing between pages.
+    """
+    w = Window.partitionBy(*by).orderBy(*order_by, *([tie_break] if tie_break in df.columns else []))
     first = (page - 1) * size + 1
     return (
         df.withColumn("position", F.row_number().over(w).cast("bigint"))

@@ -321,15 +321,15 @@ def late_loaded_estimates(place_measures: DataFrame, days: int = 30) -> DataFram
     """Distinct estimate rows loaded more than ``days`` after their release first loaded."""
     rows = place_measures.select(*ESTIMATE_KEY, "release", "loaded_at").distinct()
     first = place_measures.groupBy("release").agg(F.min("loaded_at").alias("_first"))
-    lag_seconds = F.unix_micros("loaded_at") - F.unix_micros("_first")
+    lag_micros = F.unix_micros("loaded_at") - F.unix_micros("_first")
     return (
         rows.join(first, "release")
-        .where(F.col("loaded_at") > F.col("_first") + F.expr(f"INTERVAL {days} DAYS"))
+        .where(lag_micros > days * 86_400_000_000)
         .select(
             *ESTIMATE_KEY,
             "release",
             "loaded_at",
-            F.floor(lag_seconds / F.lit(86_400_000_000)).cast("bigint").alias("lag_days"),
+            F.floor(lag_micros / F.lit(86_400_000_000)).cast("bigint").alias("lag_days"),
         )
     )
 
