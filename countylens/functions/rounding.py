@@ -22,7 +22,13 @@ def _col(c: Column | str) -> Column:
 
 def exact_sum(value: Column | str) -> Column:
     """Order-independent sum of a double column, as ``decimal(38,6)``."""
-    return F.sum(_col(value).cast(SUM_TYPE))
+    return F.sum(_col(value).try_cast(SUM_TYPE))
+
+
+def is_exact(value: Column | str) -> Column:
+    """Whether ``decimal(38,6)`` holds a double unchanged; null for null."""
+    c = _col(value)
+    return F.when(c.isNotNull(), F.coalesce(c.try_cast(SUM_TYPE).cast("double") == c, F.lit(False)))
 
 
 def half_up_mean(total: Column | str, n: Column | str, digits: int = 1) -> Column:

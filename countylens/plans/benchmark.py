@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countylens.functions.rounding import exact_sum, half_up_mean, half_up_mean_sql
-from countylens.plans.estimates import CRUDE, CURATED_SQL, curated_estimates
+from countylens.operators.selection import latest_per_key
+from countylens.plans.estimates import CRUDE, CURATED_COLUMNS, CURATED_SQL, curated_estimates, valid_rows
 from countylens.sources.csv import scan_csv, sink_csv
 from countylens.sources.tables import BOOLEAN, DOUBLE, LONG, STRING, columns, read_table
 from countylens.workspace import fresh_dir, materialize
@@ -43,15 +44,19 @@ def _sums(prefix: str) -> list[Column]:
     return [F.sum("_s").alias(f"{prefix}_s"), F.sum("_n").alias(f"{prefix}_n")]
 
 
-def _scoped_means(place_agg: DataFrame, local: DataFrame, scope_key: str) -> DataFrame:
-    """Join local sums to state and national sums; ``scope_key`` names the state column."""
-    state = place_agg.groupBy(scope_key, "measure").agg(*_sums("st"))
-    nation = place_agg.groupBy("measure").agg(*_sums("na"))
+def _scoped_means(place_agg: DataFrame, local: DataFrame, scope_key: str, per: Sequence[str] = ()) -> DataFrame:
+    """Join local sums to state and national sums; ``scope_key`` names the state column.
+
+    ``per`` names further columns to keep apart, such as the release.
+    """
+    state = place_agg.groupBy(*per, scope_key, "measure").agg(*_sums("st"))
+    nation = place_agg.groupBy(*per, "measure").agg(*_sums("na"))
     return (
-        local.join(state, [scope_key, "measure"], "left")
-        .join(nation, "measure", "left")
+        local.join(state, [*per, scope_key, "measure"], "left")
+        .join(nation, [*per, "measure"], "left")
         .select(
             "geo_id",
+            *per,
             "measure",
             half_up_mean("lo_s", "lo_n").alias("local_avg"),
             half_up_mean("st_s", "st_n").alias("state_avg"),
@@ -169,6 +174,50 @@ def benchmark_comparison_latest(
     return _with_manual(computed, measure_targets, manual_measures)
 
 
+def benchmark_trend(
+    place_measures: DataFrame, area_places: DataFrame, geo_areas: DataFrame, measure_targets: DataFrame
+) -> DataFrame:
+    """Each area's comparison as it stood after every release, and how it moved.
+
+    An estimate holds from the release that delivers it until the next one that
+    delivers it again, so it counts in every release between.
+    """
+    tracked = measure_targets.select("measure").distinct()
+    key = ["location_id", "measure_id", "data_value_type_id"]
+    delivered = latest_per_key(
+        valid_rows(place_measures).where(F.col("data_value_type_id") == CRUDE), [*key, "release"], [],
+        [c for c in CURATED_COLUMNS if c not in (*key, "release")],
+    ).select(*key, "release", "state_desc", "measure", "data_value")
+    releases = place_measures.select(F.array_sort(F.collect_set("release"))).scalar()
+    following = F.lead("release").over(Window.partitionBy(*key).orderBy("release"))
+    standing = (
+        delivered.withColumns({"_from": F.col("release"), "_until": following, "_releases": releases})
+        .drop("release")
+        .join(tracked, "measure", "left_semi")
+        .withColumn("release", F.explode(F.expr(
+            "filter(_releases, r -> r >= _from AND (_until IS NULL OR r < _until))")))
+    )
+    place_agg = materialize(
+        standing.groupBy("release", "location_id", "state_desc", "measure").agg(
+            exact_sum("data_value").alias("_s"), F.count("data_value").alias("_n")
+        )
+    )
+    local = (
+        area_places.select("geo_id", "location_id").distinct()
+        .join(place_agg.drop("state_desc"), "location_id")
+        .groupBy("geo_id", "release", "measure")
+        .agg(*_sums("lo"))
+        .join(geo_areas.select("geo_id", "state_desc"), "geo_id")
+    )
+    rows = _scoped_means(place_agg, local, "state_desc", ["release"]).join(measure_targets, "measure")
+    earlier = F.lag("local_avg").over(Window.partitionBy("geo_id", "target_id").orderBy("release"))
+    return rows.select(
+        "geo_id", "target_id", "release", "disparity", "measure", *VALUE_COLUMNS,
+        F.round(F.col("local_avg") - F.col("state_avg"), 1).alias("gap_to_state"),
+        F.round(F.col("local_avg") - earlier, 1).alias("change"),
+    )
+
+
 def manual_latest_entries(manual_measures: DataFrame) -> DataFrame:
     """Latest hand-entered row per (area, disparity, measure), with the entry count."""
     latest = F.max(F.struct("entered_at", "entry_id", *VALUE_COLUMNS))
@@ -314,6 +363,10 @@ def comparison_csv_export_job(spark: SparkSession, data_dir: str, out_dir: str |
     return read_comparison_csv(spark, out)
 
 
+def benchmark_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return benchmark_trend(*comparison_inputs(spark, data_dir)[:4])
+
+
 def manual_latest_entries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return manual_latest_entries(read_table(spark, data_dir, "manual_measures"))
 

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countylens.functions.rounding import exact_sum
+from countylens.functions.rounding import exact_sum, is_exact
 from countylens.operators.selection import latest_per_key
 from countylens.sources.tables import read_table
 from countylens.workspace import fresh_dir
@@ -97,9 +97,9 @@ def curated_estimates(
 
 
 def merge_estimates(curated: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Merge curated-layout rows into a curated table; newest release per key wins.
+    """Merge valid estimate rows into a curated table; newest release per key wins.
 
-    Idempotent: merging the same rows again changes nothing.  Rows of a release
+    Idempotent: repeated rows, or merging the same rows again, change nothing.  Rows of a release
     older than the stored one are ignored.
     """
     rows = incoming.select(*CURATED_COLUMNS)
@@ -209,9 +209,9 @@ def approx_measure_quantiles(place_measures: DataFrame, accuracy: int = 10000) -
 
 
 def exact_mean(value: Column | str) -> Column:
-    """Mean of non-null values from an exact decimal sum, as a double."""
+    """Mean of non-null values as a double, from an exact decimal sum where decimals hold them all."""
     c = F.col(value) if isinstance(value, str) else value
-    return exact_sum(c).cast("double") / F.count(c)
+    return F.when(F.count(F.when(~is_exact(c), 1)) > 0, F.avg(c)).otherwise(exact_sum(c).cast("double") / F.count(c))
 
 
 def state_measure_means(place_measures: DataFrame) -> DataFrame:
@@ -335,11 +335,13 @@ def late_loaded_estimates(place_measures: DataFrame, days: int = 30) -> DataFram
 
 
 def release_revisions(place_measures: DataFrame) -> DataFrame:
-    """Estimates whose value changed between their first and latest release."""
-    rows = ingest_place_measures(place_measures)
-    first = F.min(F.struct("release", "data_value"))
-    last = F.max(F.struct("release", "data_value"))
-    agg = rows.groupBy(*ESTIMATE_KEY).agg(first.alias("_f"), last.alias("_l"))
+    """Estimates whose value changed between their first and latest release.
+
+    One aggregation over the delivered rows: repeats carry equal values, and of
+    unequal ones within a release the greatest counts.
+    """
+    ends = [F.max(F.struct(order.alias("order"), "release", "data_value")) for order in (-F.col("release"), F.col("release"))]
+    agg = valid_rows(place_measures).groupBy(*ESTIMATE_KEY).agg(ends[0].alias("_f"), ends[1].alias("_l"))
     fv, lv = F.col("_f.data_value"), F.col("_l.data_value")
     return (
         agg.where(F.col("_f.release") < F.col("_l.release"))
@@ -374,7 +376,7 @@ def ingest_place_measures_job(spark: SparkSession, data_dir: str, out_dir: str |
 def upsert_place_measures_job(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge every release into the curated table (newest release per key wins)."""
     target = table_dir or fresh_dir(spark, "curated_estimates")
-    return upsert_into(spark, target, ingest_place_measures(_facts(spark, data_dir)))
+    return upsert_into(spark, target, valid_rows(_facts(spark, data_dir)))
 
 
 def suppression_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:

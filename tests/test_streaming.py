@@ -53,7 +53,7 @@ def test_scorecard_stream_survives_restart(spark, sf_small, tmp_path):
     SS.run_kpi_scorecard_stream(spark, str(source), comparison_path, work, max_files_per_trigger=1)
     assert len(os.listdir(os.path.join(work, "scorecards"))) == 4
     assert_same_rows(SS.read_scorecards(spark, work), S.kpi_scorecard_job(spark, sf_small))
-    quarantine = spark.read.parquet(os.path.join(work, "quarantine")).drop("batch_id").distinct()
+    quarantine = spark.read.parquet(os.path.join(work, "quarantine")).drop("batch_id")
     assert_same_rows(quarantine, S.invalid_edits_job(spark, sf_small))
 
 
