@@ -94,3 +94,11 @@ POVERTY_BANDS = ("Under 18 years", "18 to 34 years", "35 to 64 years", "65 years
 COVER_BAND_COUNT = 9
 UNINSURED_FIRST_BAND = "Under 6 years"
 UNINSURED_LAST_BAND = "75 years and older"
+
+# Label of the row that closes each report table.
+CLOSING_LABELS = {
+    POVERTY: "Worked full-time, year-round in the past 12 months",
+    UNINSURED: "$100,000 and over",
+    PRIVATE: "Family income below $75,000",
+    PUBLIC: "Family income below $75,000",
+}

@@ -1,12 +1,16 @@
 """Keep area age profiles current while report exports and their lines stream in.
 
 ``report_files`` and ``report_lines`` arrive as two file streams, unioned into
-one.  Each micro-batch appends its rows to the file and line logs, finds the
-areas whose exports it touched, re-profiles those areas from everything that
-has arrived for them, and writes their rows as that batch's upsert.  A later
-export of an (area, table) replaces the earlier one's contribution because
-the current export is chosen again on every re-profile, whatever the arrival
-order; lines that arrive before their export row are picked up when it lands.
+one.  Each micro-batch adds its rows to the history, finds the areas whose
+exports it touched, re-profiles those areas from what has arrived for them, and
+writes their rows as that batch's upsert.  The history is kept in buckets, so a
+batch reads those of the reports and areas it touches.
+
+An export counts once all its lines have arrived: they have no gap and reach the
+row that closes its table.  Until then the area keeps the profile of its earlier
+export.  An export without that row waits until the caller says that the input
+has ended; from then on every export counts as it is, and the profiles equal
+those of a batch job over the same tables.
 """
 
 from __future__ import annotations
@@ -16,10 +20,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countylens.plans.presets import CLOSING_LABELS
 from countylens.plans.reports import age_profile
-from countylens.sources.tables import DOUBLE, INT, LONG, SCHEMAS, STRING, columns
+from countylens.sources.tables import BOOLEAN, DOUBLE, INT, LONG, SCHEMAS, STRING, columns
 from countylens.streaming.common import (
     BATCH_COLUMN,
+    append_history,
+    batch_ids,
+    bucket_of,
+    read_history,
     read_log,
     run_available,
     stream_table,
@@ -41,61 +50,104 @@ PROFILE_SCHEMA = columns(
     ("uninsured_count", LONG),
     ("uninsured_percent", DOUBLE),
 )
-TOUCHED_SCHEMA = columns(("geo_id", LONG))
-FILE_COLUMNS = [f.name for f in SCHEMAS["report_files"].fields]
-LINE_COLUMNS = [f.name for f in SCHEMAS["report_lines"].fields]
+TOUCHED_SCHEMA = columns(("geo_id", LONG), ("waiting", BOOLEAN))
+FILES, LINES = SCHEMAS["report_files"], SCHEMAS["report_lines"]
 
 
 def _tagged(df: DataFrame, kind: str) -> DataFrame:
     return df.withColumn("_kind", F.lit(kind))
 
 
+def complete_exports(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """``report_id`` of the exports whose lines have all arrived."""
+    closing = F.create_map(*(F.lit(text) for pair in CLOSING_LABELS.items() for text in pair))
+    closes = F.endswith(F.rtrim("c1"), F.element_at(closing, F.col("table_code")))
+    return (
+        lines.join(files.select("report_id", "table_code"), "report_id")
+        .groupBy("report_id")
+        .agg(F.count_distinct("line_no").alias("n_lines"), F.max("line_no").alias("last"), F.max(closes).alias("closed"))
+        .where("closed AND n_lines = last")
+        .select("report_id")
+    )
+
+
+class _Store:
+    """The history and the profile table under one work folder.
+
+    Upserts are numbered by twice their batch id, which leaves a number after
+    each batch for the upsert that ends the input.
+    """
+
+    def __init__(self, spark: SparkSession, work_dir: str):
+        self.spark = spark
+        names = ("files_by_report", "files_by_area", "lines", "touched", "profiles")
+        self.by_report, self.by_area, self.lines, self.touched, self.profiles = (os.path.join(work_dir, n) for n in names)
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        files = batch.where(F.col("_kind") == "file").select(*FILES.fieldNames())
+        lines = batch.where(F.col("_kind") == "line").select(*LINES.fieldNames())
+        append_history(files, self.by_report, batch_id, bucket_of("report_id"))
+        append_history(files, self.by_area, batch_id, bucket_of("geo_id"))
+        append_history(lines, self.lines, batch_id, bucket_of("report_id"))
+
+    def profile(self, areas: DataFrame, number: int, input_ended: bool) -> None:
+        """Write the profiles of ``areas``, and whether an export of theirs still waits for lines."""
+        files = read_history(self.spark, self.by_area, FILES, areas, "geo_id").drop(BATCH_COLUMN).persist()
+        lines = read_history(self.spark, self.lines, LINES, files, "report_id").drop(BATCH_COLUMN).persist()
+        counted = files if input_ended else files.join(complete_exports(files, lines), "report_id", "left_semi")
+        waiting = files.join(counted.select("report_id"), "report_id", "left_anti").select("geo_id").distinct()
+        known = files.select("geo_id").distinct().join(waiting.withColumn("waiting", F.lit(True)), "geo_id", "left")
+        write_batch(age_profile(counted, lines), self.profiles, number)
+        write_batch(known.select("geo_id", F.coalesce("waiting", F.lit(False)).alias("waiting")), self.touched, number)
+        lines.unpersist()
+        files.unpersist()
+
+    def latest(self) -> DataFrame:
+        """``geo_id, waiting, batch_id`` of each area's latest upsert."""
+        log = read_log(self.spark, self.touched, TOUCHED_SCHEMA)
+        newest = F.max(F.struct(BATCH_COLUMN, "waiting")).alias("newest")
+        return log.groupBy("geo_id").agg(newest).select("geo_id", "newest.*")
+
+
 def run_report_ingest(
     spark: SparkSession,
     source_dir: str,
     work_dir: str,
     max_files_per_trigger: int | None = None,
+    input_ended: bool = False,
 ) -> None:
-    """Ingest every export and line file available in ``source_dir``."""
-    files_log = os.path.join(work_dir, "files")
-    lines_log = os.path.join(work_dir, "lines")
-    profiles = os.path.join(work_dir, "profiles")
-    touched_log = os.path.join(work_dir, "touched")
+    """Ingest every export and line file available in ``source_dir``.
+
+    ``input_ended`` says that no more lines will come for the exports seen so
+    far, so those still waiting count with the lines they have.
+    """
+    store = _Store(spark, work_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        write_batch(batch.where(F.col("_kind") == "file").select(*FILE_COLUMNS), files_log, batch_id)
-        write_batch(batch.where(F.col("_kind") == "line").select(*LINE_COLUMNS), lines_log, batch_id)
-        files = read_log(spark, files_log, SCHEMAS["report_files"]).drop(BATCH_COLUMN)
-        reports = batch.select("report_id").distinct()
-        touched = files.join(reports, "report_id", "left_semi").select("geo_id").distinct()
-        touched.persist()
-        area_files = files.join(touched, "geo_id", "left_semi")
-        area_lines = read_log(spark, lines_log, SCHEMAS["report_lines"]).drop(BATCH_COLUMN).join(
-            area_files.select("report_id"), "report_id", "left_semi"
-        )
-        write_batch(touched, touched_log, batch_id)
-        write_batch(age_profile(area_files, area_lines), profiles, batch_id)
-        touched.unpersist()
+        store.add(batch, batch_id)
+        areas = read_history(spark, store.by_report, FILES, batch, "report_id").select("geo_id").distinct()
+        store.profile(areas, 2 * batch_id, input_ended=False)
         batch.unpersist()
 
     files = _tagged(stream_table(spark, source_dir, "report_files", max_files_per_trigger), "file")
     lines = _tagged(stream_table(spark, source_dir, "report_lines", max_files_per_trigger), "line")
     stream = files.unionByName(lines, allowMissingColumns=True)
     run_available(stream, apply, os.path.join(work_dir, "checkpoint"))
+    numbers = batch_ids(spark, store.touched)
+    if input_ended and numbers and numbers[-1] % 2 == 0:
+        store.profile(store.latest().where("waiting").select("geo_id"), numbers[-1] + 1, input_ended=True)
 
 
 def read_profiles(spark: SparkSession, work_dir: str) -> DataFrame:
     """The profile table: each area's rows from the latest batch that touched it."""
-    touched = read_log(spark, os.path.join(work_dir, "touched"), TOUCHED_SCHEMA)
-    latest = touched.groupBy("geo_id").agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
-    log = read_log(spark, os.path.join(work_dir, "profiles"), PROFILE_SCHEMA)
-    return log.join(latest, ["geo_id", BATCH_COLUMN]).drop(BATCH_COLUMN)
+    store = _Store(spark, work_dir)
+    log = read_log(spark, store.profiles, PROFILE_SCHEMA)
+    return log.join(store.latest().drop("waiting"), ["geo_id", BATCH_COLUMN]).drop(BATCH_COLUMN)
 
 
 def stream_report_ingest_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the export tables of ``data_dir`` into area profiles; return the table."""
     work = work_dir or fresh_dir(spark, "stream_report_ingest")
-    run_report_ingest(spark, data_dir, work)
+    run_report_ingest(spark, data_dir, work, input_ended=True)
     return read_profiles(spark, work)
-

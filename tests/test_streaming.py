@@ -14,11 +14,12 @@ from countylens.plans import estimates as E
 from countylens.plans import reports as R
 from countylens.plans import scorecard as S
 from countylens.plans.benchmark import benchmark_comparison, comparison_inputs
-from countylens.sources.tables import read_table
+from countylens.sources.tables import SCHEMAS, read_table
 from countylens.streaming import activity as SA
 from countylens.streaming import estimates as SE
 from countylens.streaming import reports as SR
 from countylens.streaming import scorecard as SS
+from countylens.streaming.common import append_history, bucket_of, read_history
 from tests.conftest import assert_same_rows
 
 
@@ -81,6 +82,69 @@ def test_report_stream_with_lines_before_exports(spark, sf_small, tmp_path):
     assert_same_rows(SR.read_profiles(spark, work), expected)
 
 
+def test_profile_changes_once_a_new_export_is_complete(spark, sf_small, tmp_path):
+    source, work = tmp_path / "source", str(tmp_path / "work")
+    source.mkdir()
+    files = pq.read_table(f"{sf_small}/report_files.parquet").to_pandas()
+    lines = pq.read_table(f"{sf_small}/report_lines.parquet").to_pandas()
+    old = files[files.table_code == "S1701"].sort_values("exported_at").iloc[-1]
+    # A later export of the same table, made up from the old one with other counts.
+    new = old.copy()
+    new["report_id"], new["exported_at"] = 10**9, old.exported_at + pd.Timedelta(days=1)
+    new_lines = lines[lines.report_id == old.report_id].assign(report_id=10**9).sort_values("line_no")
+    new_lines.loc[new_lines.line_no > 2, "c4"] = "77"
+    half = len(new_lines) // 2
+
+    def arrive(name: str, label: str, rows: pd.DataFrame) -> pd.DataFrame:
+        schema = pq.read_schema(f"{sf_small}/{name}.parquet")
+        pq.write_table(pa.Table.from_pandas(rows, schema=schema, preserve_index=False), source / f"{name}-{label}.parquet")
+        SR.run_report_ingest(spark, str(source), work)
+        return SR.read_profiles(spark, work).toPandas()
+
+    arrive("report_files", "old", files)
+    before = arrive("report_lines", "old", lines)
+    for name, label, rows in (("report_files", "new", pd.DataFrame([new])), ("report_lines", "half", new_lines[:half])):
+        assert_same_rows(arrive(name, label, rows), before)
+    after = arrive("report_lines", "rest", new_lines[half:])
+    assert set(after[after.geo_id == old.geo_id].poverty_count) == {77}
+    assert_same_rows(after, R.age_profile(*(spark.read.schema(SCHEMAS[n]).parquet(f"{source}/{n}-*.parquet")
+                                            for n in ("report_files", "report_lines"))))
+
+
+def test_export_without_closing_row_counts_when_the_input_ends(spark, sf_small, tmp_path):
+    source, work = tmp_path / "source", str(tmp_path / "work")
+    source.mkdir()
+    lines = pq.read_table(f"{sf_small}/report_lines.parquet").to_pandas()
+    short = lines[lines.line_no <= 20]
+    _split(pq.read_table(f"{sf_small}/report_files.parquet"), "report_files", str(source), 1)
+    _split(pa.Table.from_pandas(short, schema=pq.read_schema(f"{sf_small}/report_lines.parquet"), preserve_index=False),
+           "report_lines", str(source), 1)
+    SR.run_report_ingest(spark, str(source), work)
+    assert SR.read_profiles(spark, work).count() == 0
+    for _ in range(2):
+        SR.run_report_ingest(spark, str(source), work, input_ended=True)
+        expected = R.age_profile(read_table(spark, sf_small, "report_files"), spark.createDataFrame(short, SCHEMAS["report_lines"]))
+        assert_same_rows(SR.read_profiles(spark, work), expected)
+
+
+def test_small_batch_reads_only_its_own_bucket(spark, tmp_path):
+    log, schema = str(tmp_path / "log"), spark.range(1).schema
+    append_history(spark.range(1000), log, 0, bucket_of("id"))
+    found = read_history(spark, log, schema, spark.range(7, 8), "id")
+    assert [r.id for r in found.collect()] == [7]
+    assert len({path.split("bucket=")[1].split("/")[0] for path in found.inputFiles()}) == 1
+    assert len([name for name in os.listdir(log) if name.startswith("bucket=")]) > 20
+
+
+def test_table_after_any_batch_lies_in_few_segments():
+    covered = {}
+    for batch in range(100):
+        covered[batch] = {batch}.union(*(covered[older] for older in SE.merged_segments(batch)))
+        current = SE.current_segments(batch)
+        assert len(current) <= 7
+        assert sorted(b for segment in current for b in covered[segment]) == list(range(batch + 1))
+
+
 def test_activity_stream_counts_redeliveries_once(spark, sf_small, tmp_path):
     source, work = tmp_path / "source", str(tmp_path / "work")
     source.mkdir()
@@ -94,6 +158,8 @@ def test_activity_stream_counts_redeliveries_once(spark, sf_small, tmp_path):
     got = SA.read_activity(spark, work).toPandas()
     assert_same_rows(got[list(expected.columns)], expected)
     closed = spark.read.parquet(os.path.join(work, "closed_windows"))
-    assert closed.count() <= len(expected)
+    assert 0 < closed.count() <= len(expected)
+    over = expected.window_start + pd.Timedelta(hours=49) <= edits.sent_at.max()
+    assert closed.count() == over.sum()
     assert closed.join(SA.read_activity(spark, work), ["geo_id", "window_start", "n_edits", "n_sessions"], "left_anti").count() == 0
     assert closed.where(F.col("n_edits") <= 0).count() == 0
