@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from countylens.functions.rounding import exact_sum, is_exact
 from countylens.operators.selection import latest_per_key
 from countylens.sources.tables import read_table
-from countylens.workspace import fresh_dir
+from countylens.workspace import fresh_dir, read_versioned, replace_table
 
 ESTIMATE_KEY = ("location_id", "measure_id", "data_value_type_id")
 CURATED_COLUMNS = (
@@ -113,41 +113,12 @@ def merge_estimates(curated: DataFrame | None, incoming: DataFrame) -> DataFrame
 # Versioned curated table on shared storage
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def read_versioned(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The newest complete version of a versioned table, or None."""
-    versions = _versions(spark, table_dir)
-    if not versions:
-        return None
-    return spark.read.parquet(os.path.join(table_dir, f"v={versions[-1]}"))
-
-
 def upsert_into(spark: SparkSession, table_dir: str, incoming: DataFrame) -> DataFrame:
     """Merge ``incoming`` into the curated table at ``table_dir`` and return it.
 
-    Each merge writes a new complete version next to the old one and readers
-    take the newest complete version, so a failed merge leaves the table as
-    it was and a repeated merge gives the same rows.
+    A failed merge leaves the table as it was, and a repeated one gives the same rows.
     """
-    versions = _versions(spark, table_dir)
-    current = read_versioned(spark, table_dir)
-    merged = merge_estimates(current, incoming)
-    target = os.path.join(table_dir, f"v={(versions[-1] + 1) if versions else 0}")
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return replace_table(merge_estimates(read_versioned(spark, table_dir), incoming), table_dir)
 
 
 def write_ingest(place_measures: DataFrame, clean_path: str, quarantine_path: str) -> None:

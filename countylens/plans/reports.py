@@ -33,7 +33,7 @@ from countylens.operators.selection import (
 from countylens.plans import presets as P
 from countylens.sources.csv import sink_csv
 from countylens.sources.tables import read_table
-from countylens.workspace import fresh_dir
+from countylens.workspace import next_version, replace_table, table_dir
 
 EXPORT_KEYS = ("geo_id", "table_code")
 
@@ -323,14 +323,15 @@ def age_profile_by_vintage(report_files: DataFrame, report_lines: DataFrame) ->
     return profile_from_bands(band_rows(lines, keys), keys)
 
 
-def write_profile(profile: DataFrame, table_path: str, csv_path: str) -> None:
-    """Write the profile table (Parquet, replacing it) and a headed CSV copy.
+def write_profile(profile: DataFrame, out_dir: str) -> DataFrame:
+    """Replace the profile table in ``out_dir`` and its headed CSV copy; return the table.
 
+    Both are versioned: readers take the newest version, and older ones stay.
     The CSV copy writes missing values as ``NA``.
     """
-    profile.write.mode("overwrite").parquet(table_path)
-    written = profile.sparkSession.read.parquet(table_path)
-    sink_csv(written, csv_path)
+    written = replace_table(profile, os.path.join(out_dir, "age_profile"))
+    sink_csv(written, next_version(profile.sparkSession, os.path.join(out_dir, "age_profile_csv")))
+    return written
 
 
 # ---------------------------------------------------------------------------
@@ -358,15 +359,12 @@ def uninsured_by_age_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_profile_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Compute the age profile, write it as a table and a CSV copy, return the table.
+    """Compute the age profile, replace its table and CSV copy, return the table.
 
-    ``out_dir`` defaults to a fresh folder under the session's checkpoint
-    folder.
+    ``out_dir`` defaults to one folder under the session's checkpoint folder,
+    so each run replaces the profile of the one before.
     """
-    out = out_dir or fresh_dir(spark, "age_profile")
-    table_path = os.path.join(out, "age_profile")
-    write_profile(age_profile(*_inputs(spark, data_dir)), table_path, os.path.join(out, "age_profile_csv"))
-    return spark.read.parquet(table_path)
+    return write_profile(age_profile(*_inputs(spark, data_dir)), out_dir or table_dir(spark, "age_profile"))
 
 
 def age_profile_by_vintage_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def _close_windows(spark: SparkSession, work_dir: str, batch: DataFrame, batch_i
     if path_exists(spark, before):
         newest_before = spark.read.schema("newest long").parquet(before).first()[0]
     newest = max((n for n in (newest, newest_before) if n is not None), default=None)
-    write_batch(spark.createDataFrame([(newest,)], "newest long").coalesce(1), progress, batch_id)
+    write_batch(spark.range(0, 1, 1, 1).select(F.lit(newest).cast("long").alias("newest")), progress, batch_id)
     if newest is None:
         return
     upto = newest - LATENESS

@@ -35,6 +35,11 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "countylens", f"{name}-{uuid.uuid4().hex}")
 
 
+def table_dir(spark: SparkSession, name: str) -> str:
+    """The folder of a table that each run of a job replaces."""
+    return os.path.join(checkpoint_root(spark), "countylens", "tables", name)
+
+
 def ensure_rdd_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` write under the shared checkpoint folder.
 
@@ -59,3 +64,42 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_rdd_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _versions(spark: SparkSession, folder: str) -> dict[int, bool]:
+    """Versions of a table by number, and whether each was written completely."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return {}
+    found = [status.getPath() for status in fs.listStatus(path) if status.getPath().getName().startswith("v=")]
+    return {int(v.getName()[2:]): fs.exists(jvm.org.apache.hadoop.fs.Path(v, "_SUCCESS")) for v in found}
+
+
+def newest_version(spark: SparkSession, folder: str) -> str | None:
+    """Path of a versioned table's newest complete version, or None."""
+    done = [number for number, complete in _versions(spark, folder).items() if complete]
+    return os.path.join(folder, f"v={max(done)}") if done else None
+
+
+def next_version(spark: SparkSession, folder: str) -> str:
+    """Unused path for a versioned table's next version."""
+    return os.path.join(folder, f"v={max(_versions(spark, folder), default=-1) + 1}")
+
+
+def read_versioned(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The newest complete version of a versioned table, or None."""
+    path = newest_version(spark, folder)
+    return spark.read.parquet(path) if path else None
+
+
+def replace_table(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as the newest version of a versioned table and return it.
+
+    Readers take the newest complete version, so they see the old table until
+    the new one is written, and ``df`` may read the old one.
+    """
+    path = next_version(df.sparkSession, folder)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

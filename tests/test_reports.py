@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from countylens.plans import reports as R
 from countylens.sources.csv import scan_csv
 from countylens.sources.tables import read_table
+from countylens.workspace import newest_version, read_versioned
 from tests.conftest import assert_matches_sql, assert_same_rows
 from tests.report_fixtures import (
     GOLDEN_PROFILE,
@@ -151,6 +152,8 @@ def test_matches_reference_sql(spark, sf_mid, odd_dir, job, sql):
 
 
 def test_written_profile_round_trips(spark, sf_small, tmp_path):
+    R.write_profile(R.age_profile_job(spark, sf_small, str(tmp_path)).limit(1), str(tmp_path))
     table = R.age_profile_job(spark, sf_small, str(tmp_path))
-    back = scan_csv(spark, str(tmp_path / "age_profile_csv"), table.schema)
+    assert_same_rows(read_versioned(spark, str(tmp_path / "age_profile")), table)
+    back = scan_csv(spark, newest_version(spark, str(tmp_path / "age_profile_csv")), table.schema)
     assert_same_rows(back, table)
