@@ -9,6 +9,7 @@ blocks tells article text from menus, notices and the rest.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -44,6 +45,8 @@ HINTS = frozenset(
     "related reply replies search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget"
     .split()
 )
+#: Elements that end where the next one of their kind starts.
+ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 HIDING = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|display\s*:\s*none""", re.I)
 
@@ -71,30 +74,42 @@ LABELLED_PAGES = [
 
 
 def page_blocks(html: str) -> list[dict]:
-    """Text blocks of a page in order, with their features and ``main`` label if they carry one."""
+    """Text blocks of a page in order, with their features and ``main`` label if they carry one.
+
+    Text of marked inline elements, such as icons and share links, makes blocks
+    of its own and does not cut the paragraph it stands in.
+    """
     blocks: list[dict] = []
-    stack: list[tuple[str, bool, bool]] = []
+    # Open elements with the innermost marked element and whether an article is open; inline ones with their depth.
+    stack: list[tuple[str, int, bool]] = []
+    inline: list[tuple[str, int, int]] = []
+    opened: Counter[str] = Counter()
     pieces: list[str] = []
-    linked = in_link = 0
+    aside: list[str] = []
+    linked = aside_linked = in_link = 0
     labelled = False
 
     def close_block() -> None:
-        nonlocal pieces, linked
-        text = " ".join(unescape("".join(pieces)).split())
-        if text:
-            words = text.count(" ") + 1
-            blocks.append({
-                "text": text, "words": float(words), "links": min(linked / words, 1.0), "main": labelled,
-                "around": float(any(around for _, around, _ in stack)), "in_main": float(any(main for *_, main in stack)),
-            })
-        pieces, linked = [], 0
+        nonlocal pieces, aside, linked, aside_linked
+        _, holder, in_main = stack[-1] if stack else ("", -1, False)
+        for parts, n_linked, within in ((pieces, linked, holder), (aside, aside_linked, inline[-1][1] if inline else last_aside)):
+            text = " ".join(unescape("".join(parts)).split()) if parts else ""
+            if text:
+                words = text.count(" ") + 1
+                blocks.append({"text": text, "words": float(words), "links": min(n_linked / words, 1.0), "main": labelled,
+                               "holder": within, "aside": parts is aside, "in_main": float(in_main)})
+        pieces, aside, linked, aside_linked = [], [], 0, 0
 
     def add(text: str) -> None:
-        nonlocal linked
-        pieces.append(text)
-        if in_link:
-            linked += len(text.split())
-
+        nonlocal linked, aside_linked
+        if inline:
+            aside.append(text)
+            aside_linked += len(text.split()) if in_link else 0
+        else:
+            pieces.append(text)
+            linked += len(text.split()) if in_link else 0
+
+    last_aside = -1
     at = 0
     for found in MARKUP.finditer(html):
         if found.start() > at:
@@ -106,32 +121,62 @@ def page_blocks(html: str) -> list[dict]:
         if name == "a":
             in_link = int(not closing)
         if name == "br":
-            pieces.append(" ")
-        around = name in AROUND or (not closing and len(rest) > 1 and _is_around(rest))
-        if name in INLINE and not around:
+            add(" ")
+        if name in INLINE:
+            if name in VOID:
+                continue
+            if closing:
+                if opened[name]:
+                    while True:
+                        last, last_aside, _ = inline.pop()
+                        opened[last] -= 1
+                        if last == name:
+                            break
+                    aside.append(" ")
+            elif opened[name] or _is_around(name, rest):
+                inline.append((name, 1, len(stack)))
+                opened[name] += 1
             continue
         close_block()
         labelled = not closing and "data-main" in rest
         if closing:
-            names = [opened for opened, *_ in stack]
-            if name in names:
-                del stack[len(names) - 1 - names[::-1].index(name) :]
-        elif name not in VOID and (around or name in MAIN or any(opened == name for opened, *_ in stack)):
-            in_article = any(main for *_, main in stack)
-            stack.append((name, around and not (name == "header" and in_article), name in MAIN))
+            if opened[name]:
+                while True:
+                    last = stack.pop()[0]
+                    opened[last] -= 1
+                    if last == name:
+                        break
+        else:
+            if stack and stack[-1][0] == "p":
+                opened[stack.pop()[0]] -= 1
+            while stack and stack[-1][0] in ENDS.get(name, ()):
+                opened[stack.pop()[0]] -= 1
+        while inline and inline[-1][2] > len(stack):
+            opened[inline.pop()[0]] -= 1
+        if closing or name in VOID:
+            continue
+        _, holder, in_main = stack[-1] if stack else ("", -1, False)
+        if _is_around(name, rest) and not (name == "header" and in_main):
+            holder = 1
+        stack.append((name, holder, in_main or name in MAIN))
+        opened[name] += 1
     add(html[at:])
     close_block()
     has_main = float(any(block["in_main"] for block in blocks))
-    edge = {"words": 0.0, "links": 0.0}
-    for before, block, after in zip([edge, *blocks], blocks, [*blocks[1:], edge]):
-        block |= {"words_before": before["words"], "links_before": before["links"], "words_after": after["words"],
-                  "links_after": after["links"], "beside_main": has_main - block.pop("in_main")}
+    for block in blocks:
+        block["around"] = float(block.pop("holder") > 0)
+        block |= {"words_before": 0.0, "links_before": 0.0, "words_after": 0.0, "links_after": 0.0,
+                  "beside_main": has_main - block.pop("in_main")}
+    flow = [block for block in blocks if not (block.pop("aside") and block["around"])]
+    for before, after in zip(flow, flow[1:]):
+        before |= {"words_after": after["words"], "links_after": after["links"]}
+        after |= {"words_before": before["words"], "links_before": before["links"]}
     return blocks
 
 
-def _is_around(attributes: str) -> bool:
-    """Whether a tag's attributes say that it is hidden or stands around the article."""
-    if HIDING.search(attributes):
+def _is_around(name: str, attributes: str) -> bool:
+    """Whether an element is hidden or stands around the article, by its name or attributes."""
+    if name in AROUND or HIDING.search(attributes):
         return True
     return any(
         word in HINTS for value in ATTRIBUTE.findall(attributes) for word in re.split(r"[^a-z]+", value.lower())

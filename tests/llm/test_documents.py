@@ -137,6 +137,20 @@ def test_main_text(spark):
     assert found == {1: "Big & News\nThe first paragraph has enough words to be seen as text.\nShort.", 2: "", 3: "", 4: ""}
 
 
+def test_main_text_beside_and_inside_marked_elements(spark):
+    first, second = "The first paragraph has " + "many words " * 20, "The second one has " + "other words " * 15
+    article = f"<h1>News of the day</h1><p>{first}<p>{second}</p>"
+    pages = [
+        f"<body><a class='skip-link' href='#c'>Skip to content</a>{article}",
+        f"<article><h1>News of the day</h1><p>{first}<i aria-hidden='true'></i></p><p>{second}</p></article>",
+        f"<article><h1>News of the day</h1><p>The first <span class=share>Post <span>it</span> now</span>{first[10:]}</p><p>{second}</article>",
+    ]
+    table = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string").selectExpr("page_id", "'u' url", "html")
+    found = {r.page_id: r.text for r in html_text.main_text(table, html_text.train_tree(spark)).collect()}
+    text = f"{first.strip()}\n{second.strip()}"
+    assert found == {i: f"News of the day\n{text}" for i in range(len(pages))}
+
+
 def test_archive_derivatives_are_linked(spark, tmp_path):
     answer = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\n\r\n<p>Caf\xe9 <a href='/x'>more</a>"
     headers = {"WARC-Type": "response", "WARC-Record-ID": "<urn:a>", "WARC-Payload-Digest": "sha1:ABC", "WARC-Target-URI": "http://e.org/"}
