@@ -45,10 +45,15 @@ HINTS = frozenset(
     "related reply replies search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget"
     .split()
 )
+#: Marked elements that may still hold the article: those marked by a hint, and forms around a whole page.
+MARKED, OUTSIDE = 1, 2
 #: Elements that end where the next one of their kind starts.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
-ATTRIBUTE = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-HIDING = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|display\s*:\s*none""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'<>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)")
+#: Unlinked words that a marked element with the page's heading, or without it, needs to be taken for
+#: the article's container, and how many may then stand outside in the second case.
+WITH_HEADING, WITHOUT_HEADING, LEFT_OUTSIDE = 30, 100, 20
 
 FEATURES = ["words", "links", "words_before", "links_before", "words_after", "links_after", "around", "beside_main"]
 BLOCK = "struct<text:string," + ",".join(f"{name}:double" for name in FEATURES) + ">"
@@ -70,6 +75,8 @@ LABELLED_PAGES = [
     "<p>{3}</p><article><h1 data-main>{1}</h1></article><p>{50}<footer>{2}</footer>",
     "<div><h1 data-main>{3}</h1><p data-main>{20}<p data-main>{1}<p data-main>{17}<p data-main>{2}</div><footer>{6}</footer>",
     "<p data-main>{2}<p data-main>{4}<p data-main>{1}<p data-main>{3}",
+    "<div class=right-sidebar><nav><a>{3}</a></nav><h1 data-main>{5}</h1><p data-main>{55}<p data-main>{38}"
+    "<div class=sidebar>{24}</div></div>",
 ]
 
 
@@ -80,6 +87,7 @@ def page_blocks(html: str) -> list[dict]:
     of its own and does not cut the paragraph it stands in.
     """
     blocks: list[dict] = []
+    marked: list[dict] = []
     # Open elements with the innermost marked element and whether an article is open; inline ones with their depth.
     stack: list[tuple[str, int, bool]] = []
     inline: list[tuple[str, int, int]] = []
@@ -109,6 +117,12 @@ def page_blocks(html: str) -> list[dict]:
             pieces.append(text)
             linked += len(text.split()) if in_link else 0
 
+    def mark(level: int) -> int:
+        """A new marked element inside the innermost open one."""
+        outer = inline[-1][1] if inline else stack[-1][1] if stack else -1
+        marked.append({"level": level, "outer": outer, "words": 0.0, "own": 0.0, "heading": False, "main": False})
+        return len(marked) - 1
+
     last_aside = -1
     at = 0
     for found in MARKUP.finditer(html):
@@ -133,8 +147,8 @@ def page_blocks(html: str) -> list[dict]:
                         if last == name:
                             break
                     aside.append(" ")
-            elif opened[name] or _is_around(name, rest):
-                inline.append((name, 1, len(stack)))
+            elif (level := _mark_level(name, rest)) or opened[name]:
+                inline.append((name, mark(level) if level else inline[-1][1], len(stack)))
                 opened[name] += 1
             continue
         close_block()
@@ -156,15 +170,20 @@ def page_blocks(html: str) -> list[dict]:
         if closing or name in VOID:
             continue
         _, holder, in_main = stack[-1] if stack else ("", -1, False)
-        if _is_around(name, rest) and not (name == "header" and in_main):
-            holder = 1
+        level = _mark_level(name, rest)
+        if level and not (name == "header" and in_main):
+            holder = mark(level)
+        if holder >= 0 and name in ("h1", "main"):
+            marked[holder]["heading" if name == "h1" else "main"] = True
         stack.append((name, holder, in_main or name in MAIN))
         opened[name] += 1
     add(html[at:])
     close_block()
+    around = _around(blocks, marked)
     has_main = float(any(block["in_main"] for block in blocks))
     for block in blocks:
-        block["around"] = float(block.pop("holder") > 0)
+        holder = block.pop("holder")
+        block["around"] = float(holder >= 0 and around[holder])
         block |= {"words_before": 0.0, "links_before": 0.0, "words_after": 0.0, "links_after": 0.0,
                   "beside_main": has_main - block.pop("in_main")}
     flow = [block for block in blocks if not (block.pop("aside") and block["around"])]
@@ -174,13 +193,51 @@ def page_blocks(html: str) -> list[dict]:
     return blocks
 
 
-def _is_around(name: str, attributes: str) -> bool:
-    """Whether an element is hidden or stands around the article, by its name or attributes."""
-    if name in AROUND or HIDING.search(attributes):
-        return True
-    return any(
-        word in HINTS for value in ATTRIBUTE.findall(attributes) for word in re.split(r"[^a-z]+", value.lower())
-    )
+def _mark_level(name: str, attributes: str) -> int:
+    """``OUTSIDE`` for hidden elements and those named for what surrounds an article, ``MARKED`` for hinted ones."""
+    if name in ("html", "body"):
+        return 0
+    level = 0 if name not in AROUND else MARKED if name in ("form", "fieldset") else OUTSIDE
+    if len(attributes) < 3 or level == OUTSIDE:
+        return level
+    for key, value in ATTRIBUTE.findall(attributes):
+        key, value = key.lower(), value.strip("\"'").lower()
+        if key == "hidden" or key == "aria-hidden" and value == "true" or key == "style" and HIDING_STYLE.search(value):
+            return OUTSIDE
+        if key in ("class", "id", "role", "aria-label") and name != "main" and not HINTS.isdisjoint(re.split(r"[^a-z]+", value)):
+            level = MARKED
+    return level
+
+
+def _around(blocks: list[dict], marked: list[dict]) -> list[bool]:
+    """Whether each marked element, given in opening order, stands around the article instead of holding it."""
+    free = 0.0
+    for block in blocks:
+        words = block["words"] * (1 - block["links"])
+        if block["holder"] < 0:
+            free += words
+        else:
+            marked[block["holder"]]["own"] += words
+    for element in reversed(marked):
+        element["words"] += element["own"]
+        if element["outer"] >= 0 and element["level"] == MARKED:
+            outer = marked[element["outer"]]
+            outer["words"] += element["words"]
+            outer["heading"] |= element["heading"]
+            outer["main"] |= element["main"]
+    around: list[bool] = []
+    for element in marked:
+        words = element["words"]
+        holds_article = element["level"] == MARKED and (
+            element["main"]
+            or element["heading"] and words >= WITH_HEADING and words > free
+            or words >= WITHOUT_HEADING and free < LEFT_OUTSIDE
+        )
+        outside = element["outer"] >= 0 and around[element["outer"]]
+        around.append(outside or not holds_article)
+        if not around[-1]:
+            free += element["own"]
+    return around
 
 
 def train_tree(spark: SparkSession) -> str:

@@ -140,15 +140,21 @@ def test_main_text(spark):
 def test_main_text_beside_and_inside_marked_elements(spark):
     first, second = "The first paragraph has " + "many words " * 20, "The second one has " + "other words " * 15
     article = f"<h1>News of the day</h1><p>{first}<p>{second}</p>"
+    menu = "<div class=sidebar><p>" + "Some text beside it " * 6 + "</p></div>"
     pages = [
         f"<body><a class='skip-link' href='#c'>Skip to content</a>{article}",
         f"<article><h1>News of the day</h1><p>{first}<i aria-hidden='true'></i></p><p>{second}</p></article>",
         f"<article><h1>News of the day</h1><p>The first <span class=share>Post <span>it</span> now</span>{first[10:]}</p><p>{second}</article>",
+        f"<body class='right-sidebar'>{article}{menu}</body>",
+        f"<body><div class='overflow-hidden has-sidebar'>{article}{menu}</div></body>",
+        f"<div style='overflow:hidden'>{article}</div><p hidden>Not to be seen by anyone at all</p>",
+        f"<form id=page><div class='social'>{article}</div></form><footer>Imprint</footer>",
+        f"<p class=notice>We will be closed on Monday for one day<p>{first}<p>{second}<div class=comments>{'<p>I agree with it ' * 90}</div>",
     ]
     table = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string").selectExpr("page_id", "'u' url", "html")
     found = {r.page_id: r.text for r in html_text.main_text(table, html_text.train_tree(spark)).collect()}
     text = f"{first.strip()}\n{second.strip()}"
-    assert found == {i: f"News of the day\n{text}" for i in range(len(pages))}
+    assert found == {i: text if i == 7 else f"News of the day\n{text}" for i in range(len(pages))}
 
 
 def test_archive_derivatives_are_linked(spark, tmp_path):
