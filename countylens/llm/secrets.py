@@ -22,13 +22,22 @@ KINDS = ["assign", "access", "hex", "entropy"]
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"(?:\G|(?<![0-9a-f]))[0-9a-f]{32,}+"
-#: Runs of at least 20 key characters with a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+"
+#: Runs of at least 20 key characters.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 ENTROPY_WINDOW = 20
 #: Long candidates are scanned in parts of this length, each with the window before it.
 PART = 200
-#: Bits per character, by class, above which a window counts as random.
+#: Bits per character above which a window counts as random, by the first class that fits.  Nearly all random
+#: strings of 20 characters exceed those with digits or mixed case; letters of one case must exceed long words.
 HEX_ENTROPY, KEY_ENTROPY = 2.95, 3.75
+UNSPOKEN_ENTROPY = [
+    (r"^([A-Z]?[a-z]+|[A-Z]+)$", 3.6),
+    (r"^[A-Z0-9]+=*$", 3.05),
+    (r"^[a-z0-9]+=*$", 3.15),
+    (r"^[A-Za-z0-9]+=*$", 3.4),
+]
+#: The classes of ``UNSPOKEN_ENTROPY`` hold for strings with at most this share of vowels, which words exceed.
+MAX_VOWELS = 0.25
 #: Strings that look random but are no secrets.
 ALLOWED = [
     r"^[0-9_=+/-]+$",  # numbers, dates and rulers
@@ -36,6 +45,7 @@ ALLOWED = [
     r"(?i)example|sample|placeholder|changeme|your[_-]",  # documentation
     r"(?i)abcdefgh|0123456789|qwerty",  # keyboard and alphabet runs
     r"^[A-Za-z]+([_/-][A-Za-z]+)*[_/-]?[0-9]{1,4}$",  # numbered names and paths
+    r"^[ACDEFGHIKLMNPQRSTVWY]+$",  # protein sequences
 ]
 
 
@@ -78,7 +88,17 @@ def is_random(candidate: Column) -> Column:
             F.when(i > 0, F.right(F.get(whole, i - 1), F.lit(ENTROPY_WINDOW - 1))).otherwise(""), part
         ),
     )
-    threshold = F.when(candidate.rlike("^[0-9a-fA-F]+$"), HEX_ENTROPY).otherwise(KEY_ENTROPY)
+    vowels = F.length(F.regexp_replace(candidate, "[^aeiouAEIOU]", ""))
+    unspoken = F.when(F.lit(False), 0.0)
+    for pattern, bits in UNSPOKEN_ENTROPY:
+        unspoken = unspoken.when(candidate.rlike(pattern), bits)
+    # Without a digit, only strings that cannot be spoken are told from names and paths.
+    threshold = F.when(candidate.rlike("^[0-9a-fA-F]+$"), HEX_ENTROPY).otherwise(F.coalesce(
+        F.when(vowels <= MAX_VOWELS * F.length(candidate), unspoken),
+        F.when(candidate.rlike("[0-9]") | candidate.rlike("[A-Z][a-z][A-Z].*[+/]|[+/].*[A-Z][a-z][A-Z]")
+               & (vowels <= MAX_VOWELS * F.length(candidate)), KEY_ENTROPY),
+        F.lit(float("inf")),
+    ))
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | candidate.rlike(pattern)
