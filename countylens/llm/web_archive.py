@@ -31,6 +31,10 @@ RECORDS_SCHEMA = (
 LINK = re.compile(r"""<a\s[^>]*?\bhref\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([A-Za-z0-9._-]+)", re.I)
 
+CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,16})[ \t]*(?:;[^\r\n]*)?\r?\n")
+#: Bytes unpacked at a time.
+PIECE = 1 << 16
+
 
 def digest(block: bytes) -> str:
     """A labelled SHA-1 digest in base 32."""
@@ -42,21 +46,66 @@ def derived_id(source_id: str, record_type: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{record_type}:{source_id}')}>"
 
 
+def join_chunks(body: bytes) -> bytes:
+    """A body sent in chunks, without their sizes; what follows a damaged size stays as it is."""
+    parts, at = [], 0
+    while found := CHUNK_SIZE.match(body, at):
+        size, at = int(found[1], 16), found.end()
+        if not size:
+            return b"".join(parts)
+        parts.append(body[at : at + size])
+        at += size
+        at += 2 if body.startswith(b"\r\n", at) else int(body.startswith(b"\n", at))
+    return b"".join([*parts, body[at:]])
+
+
+def unpack(body: bytes, raw: bool) -> bytes:
+    """A gzip body with all its members, a zlib or, if ``raw``, a bare deflate body, up to the first damaged byte.
+
+    Archives often store pages unpacked under their old headers; those stay as they are.
+    """
+    zipped = body.startswith(b"\x1f\x8b")
+    wrapped = zipped or len(body) > 1 and body[0] & 15 == 8 and int.from_bytes(body[:2]) % 31 == 0
+    if not wrapped and not raw:
+        return body
+    parts, at = [], 0
+    member = zlib.decompressobj(47 if wrapped else -15)
+    while at < len(body):
+        piece, before = body[at : at + PIECE], member.copy()
+        try:
+            parts.append(member.decompress(piece))
+        except zlib.error:
+            if not wrapped and body.lstrip().startswith(b"<"):
+                return body
+            try:
+                for byte in piece:
+                    parts.append(before.decompress(bytes([byte])))
+            except zlib.error:
+                break
+        at += len(piece) - len(member.unused_data)
+        if member.eof:
+            if not (zipped and body.startswith(b"\x1f\x8b", at)):
+                break
+            member = zlib.decompressobj(47)
+    return b"".join(parts)
+
+
 def read_answer(block: bytes) -> tuple[str, list[tuple[str, str]], str]:
     """Status line, headers and decoded body of an HTTP answer.
 
-    Compressed bodies are unpacked; a body that is damaged or in an unknown
+    Chunks are joined and compressed bodies unpacked; a body that is damaged or in an unknown
     character set is read as far as it goes.
     """
     head, _, body = block.partition(b"\r\n\r\n")
     status, *lines = head.decode("latin-1").split("\r\n")
     headers = [(name.strip(), value.strip()) for name, found, value in (line.partition(":") for line in lines) if found]
     named = {name.lower(): value for name, value in headers}
-    if named.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
-        try:
-            body = zlib.decompressobj(47).decompress(body)
-        except zlib.error:
-            body = b""
+    coding = [part.strip() for part in named.get("transfer-encoding", "").lower().split(",")]
+    if "chunked" in coding:
+        body = join_chunks(body)
+    for name in [*coding, *(part.strip() for part in named.get("content-encoding", "").lower().split(","))]:
+        if name in ("gzip", "x-gzip", "deflate"):
+            body = unpack(body, name == "deflate")
     charset = CHARSET.search(named.get("content-type", "")) or CHARSET.search(body[:1024].decode("latin-1"))
     try:
         return status, headers, body.decode(charset[1] if charset else "utf-8", "replace")

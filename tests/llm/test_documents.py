@@ -178,3 +178,25 @@ def test_archive_derivatives_are_linked(spark, tmp_path):
             assert head.startswith(b"WARC/1.1\r\n") and rest[length : length + 4] == b"\r\n\r\n"
             read, rest = read + 1, rest[length + 4 :]
     assert read == 4
+
+
+def test_archived_bodies_are_joined_and_unpacked():
+    page = b"".join(b"<p>Line %d of the page</p>" % i for i in range(9000))
+    raw = zlib.compressobj(wbits=-15)
+    raw = raw.compress(page) + raw.flush()
+    members = gzip.compress(page[:1000]) + gzip.compress(page[1000:])
+    chunked = lambda body: b"".join(b"%x;a=b\r\n%s\r\n" % (len(body[i : i + 999]), body[i : i + 999])
+                                    for i in range(0, len(body), 999)) + b"0\r\nTrailer: x\r\n\r\n"
+
+    def read(body, *headers):
+        return web_archive.read_answer(b"\r\n".join([b"HTTP/1.1 200 OK", *headers, b"", body]))[2].encode()
+
+    gzipped, sent = b"Content-Encoding: gzip", b"Transfer-Encoding: chunked"
+    assert read(chunked(page), sent) == read(page, sent) == page
+    assert read(chunked(members), sent, gzipped) == read(members + b"\0" * 9, gzipped) == page
+    assert read(chunked(gzip.compress(page)), b"Transfer-Encoding: gzip, chunked") == page
+    assert read(raw, b"Content-Encoding: deflate") == read(zlib.compress(page), b"Content-Encoding: deflate") == page
+    assert read(page, gzipped) == page and read(b"Plain text", gzipped) == b"Plain text"
+    assert read(gzip.compress(page)[:-8] + b"damaged!", gzipped) == page
+    cut = read(gzip.compress(page)[:5000], gzipped)
+    assert len(cut) > 1000 and page.startswith(cut)
