@@ -33,16 +33,17 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: Candidate generators, in the order of ``KINDS[4:]``.
 GENERATORS = [
-    r"(?<![0-9+.-])\(?[0-9]{3,5}\)?[\x20./-][0-9]{3,4}[\x20.-]?[0-9]{3,4}(?![0-9])",
+    r"(?<![0-9+.-])(?:\(?[0-9]{3,5}\)?[\x20./-][0-9]{3,4}[\x20.-]?[0-9]{3,4}|[0-9]{2}(?:[\x20.-][0-9]{2}){4}|[0-9]{3}[\x20.-][0-9]{4}|[0-9]{10,11})(?![0-9])",
     r"(?i)(?<![a-z0-9._-])[a-z0-9._-]{1,64}\x20?[(\[]?\x20?at\x20?[)\]]?\x20?[a-z0-9-]{1,64}\x20?[(\[]?\x20?dot\x20?[)\]]?\x20?[a-z]{2,12}(?![a-z])",
     r"(?<![0-9-])[0-9]{3}[\x20-][0-9]{2}[\x20-][0-9]{4}(?![0-9-])",
-    r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?![A-Za-z0-9])",
+    r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:[A-Z0-9]{1,3}|\x20(?=[A-Z]{0,2}[0-9])[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
 ]
 #: Words before a candidate that speak for and against personal data.
 FOR = r"(?i)\b(call|phone|tel|mobile|fax|reach|contact|mail|write|ssn|social|tax|passport|iban|account|bank|pay)\b[^.]*$"
 AGAINST = r"(?i)\b(order|part|isbn|version|page|invoice|serial|model|lot|ref|item|figure|look|table|chapter|key)\b[^.]*$"
 CONTEXT = 32
 TRAINING_ROWS = 4_000
+TREES = 5
 PRECISION = 0.95
 FEATURES = ["supported", "opposed", "n_chars", "n_digits", "n_spaces", "n_dashes", "n_brackets", "n_dots", "n_distinct"]
 
@@ -99,13 +100,24 @@ def training_examples(spark: SparkSession, rows: int = TRAINING_ROWS) -> DataFra
     mark = lambda word: F.when(real, one_of(word, [f" ({word}) ", f" [{word}] ", f"({word})"])).otherwise(f" {word} ")
     separator = one_of("separator", ["-", " ", "."])
     group = lambda salt: F.upper(F.substring(F.sha2(F.concat("id", F.lit(salt)), 256), 1, 4))
+    form = lambda options: F.element_at(F.array(*options), (pick("form", len(options)) + 1).cast("int"))
+    joined = lambda *parts: F.concat_ws("", *(F.lit(part) if isinstance(part, str) else part for part in parts))
+    # Short, unseparated and pair-wise numbers look the same in phone numbers and orders: their context decides.
+    alike = [joined(number("b", 3), "-", number("c", 4)), number("long", 10),
+             F.concat_ws(" ", *(number(f"pair{i}", 2) for i in range(5)))]
+    digits, code = number("long", 18), F.upper(F.substring(F.sha2(F.concat("id", F.lit("code")), 256), 1, 18))
+    bank = joined(one_of("bank", ["NWBK", "ABNA", "BARC", "INGB"]), number("long", 14))
+    body = F.substring(F.when(real, F.when(pick("lettered", 3) == 0, bank).otherwise(digits)).otherwise(code),
+                       F.lit(1), one_of("length", ["11", "14", "18"]).cast("int"))
+    head = joined(one_of("land", ["DE", "FR", "ES", "GB", "NL"]), number("a", 2))
+    spaced = F.trim(F.regexp_replace(joined(head, body), "(.{4})", "$1 "))
     matches = [
-        F.when(real, F.concat(F.lit("("), number("a", 3), F.lit(") "), number("b", 3), F.lit("-"), number("c", 4)))
-        .otherwise(F.concat(number("a", 4), separator, number("b", 4), separator, number("c", 4))),
+        F.when(real, form([joined("(", number("a", 3), ") ", number("b", 3), "-", number("c", 4)), *alike]))
+        .otherwise(form([joined(number("a", 4), separator, number("b", 4), separator, number("c", 4)), *alike])),
         F.concat(name, mark("at"), place, mark("dot"), one_of("end", ["org", "com", "net"])),
         F.concat(number("a", 3), F.when(real, F.lit("-")).otherwise(separator), number("b", 2), F.lit("-"), number("c", 4)),
-        F.concat(one_of("land", ["DE", "FR", "ES", "GB"]), number("a", 2), F.lit(" "), F.when(real, number("b", 4)).otherwise(
-            group("b")), F.lit(" "), F.when(real, number("c", 4)).otherwise(group("c")), F.lit(" "), number("d", 4)),
+        form([joined(head, " ", *(part for salt in "bc" for part in (F.when(real, number(salt, 4)).otherwise(group(salt)), " ")),
+                     number("d", 4)), joined(head, body), spaced]),
     ]
     speaking = [["call ", "phone: ", "tel ", "reach us on "], ["write to ", "mail: ", "contact "],
                 ["ssn ", "social security number ", "tax id "], ["iban ", "bank account ", "pay to account "]]
@@ -126,7 +138,7 @@ class Judge:
         examples = materialize(
             training_examples(spark).select("id", "kind", "label", *features(F.col("match"), F.col("before"))))
         rows = VectorAssembler(inputCols=FEATURES, outputCol="vector").transform(examples)
-        model = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=5, maxDepth=3, seed=7).fit(
+        model = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=TREES, maxDepth=3, seed=7).fit(
             rows.where("id % 10 < 7"))
         self.trees = [(weight, tree.toDebugString) for weight, tree in zip(model.treeWeights, model.trees)]
         scored = examples.where("id % 10 >= 7").withColumn("score", self.score([F.col(name) for name in FEATURES]))
