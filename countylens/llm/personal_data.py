@@ -43,7 +43,7 @@ FOR = r"(?i)\b(call|phone|tel|mobile|fax|reach|contact|mail|write|ssn|social|tax
 AGAINST = r"(?i)\b(order|part|isbn|version|page|invoice|serial|model|lot|ref|item|figure|look|table|chapter|key)\b[^.]*$"
 CONTEXT = 32
 TRAINING_ROWS = 4_000
-TREES = 5
+TREES = 10
 PRECISION = 0.95
 FEATURES = ["supported", "opposed", "n_chars", "n_digits", "n_spaces", "n_dashes", "n_brackets", "n_dots", "n_distinct"]
 
