@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from countylens.sources.tables import table_path
 
 BUCKETS = 1 << 16
-#: Labelled documents the trusted multinomial is fitted on, at most.
-MAX_TRUSTED = 20_000
 #: Pseudo-count that draws n-grams with little evidence towards a ratio of one.
 PRIOR = 5.0
 #: Lowest mean log-likelihood ratio (nats per n-gram) of a kept document.
@@ -105,24 +103,15 @@ class QualityModel:
         return (*counts, failed, not failed and score >= self.min_score, score)
 
 
-def fit(docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX_TRUSTED) -> QualityModel:
+def fit(docs: DataFrame, trusted: DataFrame) -> QualityModel:
     """Count both multinomials in one pass over ``docs`` (``doc_id``, ``text``).
 
-    ``trusted`` names the trusted documents by ``doc_id``.  At most
-    ``max_trusted`` of them, picked by a hash of the id, are used; that bound is
-    what makes sending them to every task safe.  The corpus side counts every
-    document.  With no trusted document every ratio is one, so only the counted
-    rules decide.
+    ``trusted`` names the trusted documents by ``doc_id``; all of them count.
+    With no trusted document every ratio is one, so only the counted rules decide.
     """
-    chosen = (
-        trusted.select(F.col("doc_id").alias("trusted_id"))
-        .where("trusted_id IS NOT NULL")
-        .distinct()
-        .orderBy(F.xxhash64("trusted_id"), "trusted_id")
-        .limit(max_trusted)
-    )
+    chosen = trusted.select(F.col("doc_id").alias("trusted_id")).where("trusted_id IS NOT NULL").distinct()
     flagged = docs.select("doc_id", "text").join(
-        F.broadcast(chosen), F.col("doc_id") == F.col("trusted_id"), "left"
+        chosen, F.col("doc_id") == F.col("trusted_id"), "left"
     ).select("text", F.col("trusted_id").isNotNull().alias("is_trusted"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -106,6 +106,15 @@ def test_quality_counts_and_verdicts(spark):
     assert kept.columns == docs.columns and kept.count() == 200
 
 
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(20_100).selectExpr("id doc_id", "'abcd' text")
+    model = quality.fit(docs.union(spark.createDataFrame([(-1, "wxyz" * 9)], "doc_id long, text string")), docs.select("doc_id"))
+    seen = quality.hashed_ngrams("abcd")[0]
+    total = 20_100 + 33
+    expected = 20_100 * 20_100 / total
+    assert np.isclose(model.ratios[seen], np.log((20_100 + quality.PRIOR) / (expected + quality.PRIOR)), rtol=1e-4)
+
+
 def test_toxicity_on_held_out_rows(spark):
     pick = random.Random(4)
     plain = [f"word{i}" for i in range(300)]
