@@ -20,7 +20,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from countylens.workspace import materialize
@@ -106,13 +106,14 @@ def near_words(words: DataFrame) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
-    passed = words.select("word", "id", "n").mapInArrow(pair_up, "before long, after long, how int, id long, n long")
-    met = (
-        passed.groupBy("before", "after")
-        .agg(F.collect_list(F.struct((-F.col("n")).alias("less"), "id", "how")).alias("met"))
-        .where(F.size("met") > 1)
-        .select("met", F.explode("met").alias("own"))
-    )
+    # A word takes some twenty rows, so the words are dealt out over more tasks than their own size calls for.
+    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = words.select("word", "id", "n").repartition(tasks, "id")
+    passed = dealt.mapInArrow(pair_up, "before long, after long, how int, id long, n long")
+    own = F.struct((-F.col("n")).alias("less"), "id", "how")
+    met = passed.select(
+        own.alias("own"), F.collect_list(own).over(Window.partitionBy("before", "after")).alias("met")
+    ).where(F.size("met") > 1)
     near = F.filter("met", lambda other: (other.id != F.col("own.id")) & (
         ((other.how > WHOLE) & (F.col("own.how") > WHOLE))
         | ((other.how == WHOLE) & (F.col("own.how") == SKIPPED_LAST))
