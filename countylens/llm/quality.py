@@ -15,12 +15,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countylens.sources.tables import table_path
 
 BUCKETS = 1 << 16
+#: Bits of the bitmap that tells likely trusted documents from others: 8 MB.
+BITMAP_SLOTS = 1 << 26
 #: Pseudo-count that draws n-grams with little evidence towards a ratio of one.
 PRIOR = 5.0
 #: Lowest mean log-likelihood ratio (nats per n-gram) of a kept document.
@@ -103,39 +105,52 @@ class QualityModel:
         return (*counts, failed, not failed and score >= self.min_score, score)
 
 
+def count_ngrams(texts: DataFrame) -> np.ndarray:
+    """Occurrences of each n-gram bucket in all texts, whatever their number."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                counts += np.bincount(hashed_ngrams(text.as_py() or ""), minlength=BUCKETS)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
+
+    totals = texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(BUCKETS)
+    counts[totals["bucket"]] = totals["n"]
+    return counts
+
+
+def trusted_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``text`` of the documents that ``trusted`` names by ``doc_id``.
+
+    A bitmap of the ids' hashes has a fixed size and goes to every task, which
+    drops most other documents before their texts are moved; the join that
+    follows is exact.
+    """
+
+    def slot(name: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(name).cast("long")), F.lit(BITMAP_SLOTS))
+
+    ids = trusted.select(F.col("doc_id").cast("long").alias("trusted_id")).where("trusted_id IS NOT NULL")
+    bitmap = ids.groupBy(F.bitmap_bucket_number(slot("trusted_id")).alias("stretch")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot("trusted_id"))).alias("bits"))
+    rows = docs.select("doc_id", "text", F.bitmap_bit_position(slot("doc_id")).alias("bit"),
+                       F.bitmap_bucket_number(slot("doc_id")).alias("own_stretch"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    likely = rows.join(F.broadcast(bitmap), F.col("own_stretch") == F.col("stretch")).where(
+        F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1)
+    return likely.select("doc_id", "text").join(ids.hint("merge"), F.col("doc_id") == F.col("trusted_id"), "left_semi").select("text")
+
+
 def fit(docs: DataFrame, trusted: DataFrame) -> QualityModel:
-    """Count both multinomials in one pass over ``docs`` (``doc_id``, ``text``).
+    """Count both multinomials over ``docs`` (``doc_id``, ``text``).
 
     ``trusted`` names the trusted documents by ``doc_id``; all of them count.
     With no trusted document every ratio is one, so only the counted rules decide.
     """
-    chosen = trusted.select(F.col("doc_id").alias("trusted_id")).where("trusted_id IS NOT NULL").distinct()
-    flagged = docs.select("doc_id", "text").join(
-        chosen, F.col("doc_id") == F.col("trusted_id"), "left"
-    ).select("text", F.col("trusted_id").isNotNull().alias("is_trusted"))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        corpus, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
-        for batch in batches:
-            for text, is_trusted in zip(batch.column(0), batch.column(1)):
-                counts = np.bincount(hashed_ngrams(text.as_py() or ""), minlength=BUCKETS)
-                corpus += counts
-                if is_trusted.as_py():
-                    target += counts
-        used = np.flatnonzero(corpus)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(used), pa.array(corpus[used]), pa.array(target[used])], ["bucket", "corpus", "target"]
-        )
-
-    totals = (
-        flagged.mapInArrow(count, "bucket long, corpus long, target long")
-        .groupBy("bucket")
-        .agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target"))
-        .toPandas()
-    )
-    corpus, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    corpus[totals["bucket"]] = totals["corpus"]
-    target[totals["bucket"]] = totals["target"]
+    corpus, target = count_ngrams(docs.select("text")), count_ngrams(trusted_texts(docs, trusted))
     expected = corpus * (target.sum() / max(corpus.sum(), 1.0))
     return QualityModel(np.log((target + PRIOR) / (expected + PRIOR)).astype(np.float32))
 
