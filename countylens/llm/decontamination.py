@@ -5,13 +5,16 @@ A passage counts as found where ten of its words in a row occur in a document
 benchmark needs, rarest first:
 
 1. count how often each benchmark word occurs in the corpus;
-2. pick the rarest word of every ten-word window as its anchor; a window with a
-   word the corpus lacks cannot occur and is dropped;
+2. pick the three rarest words of every ten-word window as its anchors: where at
+   most two words of a window are missing, one of these is there;
 3. store the anchors' postings: document, position and the words around it;
-4. line each posting up with the anchor's offset in its item and compare
-   outwards from there, which intersects the lists of all neighbouring words at
-   once.  Matching runs are exact phrases; the same words in another order
-   within reach are proximity matches.
+4. line each posting up with the anchor's offset in its item and compare word by
+   word from there, which intersects the lists of all neighbouring words at
+   once.  Windows that match throughout are exact phrases; those with at least
+   eight of ten words in their places are proximity matches.
+
+Frequencies only choose the anchors, so what is found in one document never
+depends on the others.
 
 Everything is a DataFrame operation.  Common words never reach a shuffle, and a
 passage shared by many documents adds a few postings to each of them.
@@ -29,8 +32,10 @@ WINDOW = 10
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Everything that separates words once A-Z is lower case.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Share of an anchor's surrounding item words that makes a proximity match.
-NEAR_SHARE = 0.8
+#: Share of a window's words, in tenths, that makes a proximity match when in place.
+NEAR_TENTHS = 8
+#: One more than the words that a proximity match may lack.
+ANCHORS = WINDOW - NEAR_TENTHS * WINDOW // 10 + 1
 #: Most rows of a benchmark-side table that are sent to every task.
 BROADCAST_ROWS = 500_000
 
@@ -75,7 +80,7 @@ def corpus_frequencies(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def anchors(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rarest term of every window that can occur, with the item's words around it.
+    """The rarest terms of every window, with the item's words around them.
 
     Columns ``term, item_before, item_after, item_words, ids``; the words before
     run away from the anchor, so both sides start next to it.
@@ -92,9 +97,9 @@ def anchors(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     width = F.least(F.lit(WINDOW), F.size("item"))
     rarest = F.transform(
         F.sequence(F.lit(1), F.size("item") - width + 1),
-        lambda start: F.array_min(F.transform(F.slice("ranks", start, width), lambda r: F.struct(r.n, r.at))),
+        lambda start: F.slice(F.array_sort(F.transform(F.slice("ranks", start, width), lambda r: F.struct(r.n, r.at))), 1, ANCHORS),
     )
-    chosen = ranked.select("item", "ids", F.explode(F.array_distinct(rarest)).alias("rarest")).where("rarest.n > 0")
+    chosen = ranked.select("item", "ids", F.explode(F.array_distinct(F.flatten(rarest))).alias("rarest")).where("rarest.n > 0")
     at = F.col("rarest.at")
     return materialize(
         chosen.select(
@@ -131,13 +136,27 @@ def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
-def _agreeing(left: Column, right: Column) -> Column:
-    """How many leading elements of two arrays are equal."""
+def _in_place(left: Column, right: Column) -> Column:
+    """For each element of ``right``, whether ``left`` has the same there."""
     same = F.zip_with(left, right, lambda a, b: F.coalesce(a == b, F.lit(False)))
+    return F.slice(same, F.lit(1), F.size(right))
+
+
+def _leading(same: Column) -> Column:
+    """How many leading elements are true."""
     differs = F.array_position(same, False)
     return F.when(differs == 0, F.size(same)).otherwise(differs - 1).cast("int")
 
 
+def _near(before: Column, after: Column, width: Column) -> Column:
+    """Whether some window around the anchor has nearly all its words in place."""
+    same = F.concat(F.reverse(before), F.array(F.lit(True)), after)
+    count = lambda part: F.size(F.filter(part, lambda x: x))
+    enough = lambda part: 10 * count(part) >= NEAR_TENTHS * width
+    starts = F.sequence(F.lit(1), F.size(before) + F.size(after) + 2 - width)
+    return enough(same) & F.exists(starts, lambda start: enough(F.slice(same, start, width)))
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document with a match: covered words, items found, items nearby.
 
@@ -150,16 +169,20 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     index = postings(docs, wanted.select("term").distinct())
     path = fresh_dir(spark, "postings")
     index.write.parquet(path)
-    left, right = _agreeing(F.col("before"), F.col("item_before")), _agreeing(F.col("after"), F.col("item_after"))
-    around = F.concat("item_before", "item_after")
-    shared = F.size(F.array_intersect(F.concat("before", "after"), around))
+    width = F.least(F.lit(WINDOW), F.col("item_words"))
+    left, right = _leading(F.col("same_before")), _leading(F.col("same_after"))
     aligned = (
         spark.read.schema(index.schema).parquet(path)
         .join(_to_every_task(wanted), "term")
+        .select(
+            "doc_id", "text_hash", "ids", "at", width.alias("width"),
+            _in_place(F.col("before"), F.col("item_before")).alias("same_before"),
+            _in_place(F.col("after"), F.col("item_after")).alias("same_after"),
+        )
         .select(
             "doc_id", "text_hash", "ids", (F.col("at") - left).alias("first"), (F.col("at") + right + 1).alias("end"),
-            (left + right + 1 >= F.least(F.lit(WINDOW), F.col("item_words"))).alias("exact"),
-            (shared >= NEAR_SHARE * F.size(F.array_distinct(around))).alias("near"),
+            (left + right + 1 >= F.col("width")).alias("exact"),
+            _near(F.col("same_before"), F.col("same_after"), F.col("width")).alias("near"),
         )
         .where("exact OR near")
     )
@@ -186,7 +209,7 @@ def report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every document with its words, covered words, items found and items nearby.
 
     A null or empty text has no words and is clean.  ``near_ids`` lists items
-    whose words occur close together without an exact passage.
+    that occur with some words changed, but with no window in full.
     """
     found = find_passages(docs, benchmark).withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash"})
     rows = docs.select(

@@ -19,7 +19,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from countylens.llm.spans import SPAN, count_kind, describe, locate, of_kind, redact
+from countylens.llm.spans import SPAN, apart, count_kind, describe, let, locate, of_kind, redact, with_pieces
 from countylens.llm.trees import tree_column
 from countylens.sources.tables import table_path
 from countylens.workspace import materialize
@@ -156,13 +156,16 @@ class Judge:
 
     def select(self, text: Column, kind: int) -> Column:
         """Accepted candidates of one generator."""
-        judged = F.transform(
-            locate(text, GENERATORS[kind]),
-            lambda c: F.struct(c.start.alias("start"), c.end.alias("end"), *features(
-                c.match, F.substring(text, F.greatest(c.start - CONTEXT + 1, F.lit(1)), F.least(c.start, F.lit(CONTEXT))))),
-        )
-        chosen = F.filter(judged, lambda c: self.score([c[name] for name in FEATURES]) >= self.thresholds[kind])
-        return of_kind(chosen, len(KINDS) - len(GENERATORS) + kind)
+
+        def judge(found: Column) -> Column:
+            judged = with_pieces(text, lambda piece: F.transform(found, lambda c: let(
+                piece(F.greatest(c.start - CONTEXT, F.lit(0)), c.start), lambda before: F.struct(
+                    c.start.alias("start"), c.end.alias("end"), *features(c.match, before)))))
+            chosen = F.filter(judged, lambda c: self.score([c[name] for name in FEATURES]) >= self.thresholds[kind])
+            return of_kind(chosen, len(KINDS) - len(GENERATORS) + kind)
+
+        return let(locate(text, GENERATORS[kind]), lambda found: F.when(F.size(found) > 0, judge(found)).otherwise(
+            F.array().cast(SPAN)))
 
 
 def scan(docs: DataFrame, judge: Judge) -> DataFrame:
@@ -175,7 +178,7 @@ def scan(docs: DataFrame, judge: Judge) -> DataFrame:
     proposed = F.concat(*(judge.select(text, kind) for kind in range(len(GENERATORS))))
     found = docs.select(F.struct("*").alias("doc"), text.alias("scanned"), exact_spans(text).alias("base"),
                         proposed.alias("proposed"))
-    added = F.filter("proposed", lambda c: ~F.exists("base", lambda s: (s.start < c.end) & (c.start < s.end)))
+    added = apart(F.col("proposed"), F.col("base"))
     return found.select("doc", "scanned", "base", F.array_sort(F.concat("base", added)).alias("spans"))
 
 

@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countylens.llm.spans import SPAN, count_kind, describe, locate, of_kind, redact
+from countylens.llm.spans import SPAN, apart, count_kind, describe, let, locate, of_kind, redact
 from countylens.sources.tables import table_path
 
 KINDS = ["assign", "access", "hex", "entropy"]
@@ -53,41 +53,43 @@ def _weight(count: Column) -> Column:
     return F.when(count > 1, count * F.log2(count)).otherwise(0.0)
 
 
-def _count(window: Column, char: Column) -> Column:
-    return F.length(window) - F.length(F.replace(window, char, F.lit("")))
-
-
 def window_entropy(part: Column) -> Column:
     """Highest entropy, in bits per character, of any full window of a short string.
 
-    The state is the sum of n log n over the window's character counts; a step
-    changes it by the counts of the entering and the leaving character only.
+    The state holds how often each character occurs in the window, one digit
+    (from ``A`` for none) per character from ``+`` to ``z``, and the sum of n log n
+    over these counts.  A step changes both for the entering and the leaving
+    character only.
     """
     width = ENTROPY_WINDOW
+    code = lambda at: F.ascii(F.substring(part, at, F.lit(1))) - (ord("+") - 1)
+
+    def change(state: Column, char: Column, by: int) -> Column:
+        count = F.ascii(F.substring(state.counts, char, F.lit(1))) - ord("A")
+        return F.struct(
+            F.overlay(state.counts, F.char(count + (by + ord("A"))), char, F.lit(1)).alias("counts"),
+            (state.total + _weight(count + by) - _weight(count)).alias("total"),
+        )
 
     def slide(state: Column, at: Column) -> Column:
-        before = F.substring(part, F.greatest(at - width, F.lit(1)), F.least(at - 1, F.lit(width)))
-        entering = _count(before, F.substring(part, at, F.lit(1)))
-        grown = F.concat(before, F.substring(part, at, F.lit(1)))
-        leaving = _count(grown, F.substring(part, at - width, F.lit(1)))
-        total = state.total + _weight(entering + 1) - _weight(entering) + F.when(
-            at > width, _weight(leaving - 1) - _weight(leaving)).otherwise(0.0)
-        best = F.when(at >= width, F.greatest(state.best, math.log2(width) - total / width)).otherwise(state.best)
-        return F.struct(total.alias("total"), best.alias("best"))
-
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
+        entered = change(state, code(at), 1)
+        moved = F.when(at > width, let(entered, lambda grown: change(grown, code(at - width), -1))).otherwise(entered)
+        return let(moved, lambda now: F.struct(
+            now.counts.alias("counts"), now.total.alias("total"),
+            F.when(at >= width, F.greatest(state.best, math.log2(width) - now.total / width)).otherwise(state.best).alias("best")))
+
+    start = F.struct(F.lit("A" * (ord("z") - ord("+") + 1)).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
     return F.aggregate(F.sequence(F.lit(1), F.length(part)), start, slide, lambda state: state.best)
 
 
 def is_random(candidate: Column) -> Column:
     """Whether some window of a candidate string is too random for its class."""
-    whole = F.split(candidate, rf"(?<=\G.{{{PART}}})")
-    overlapping = F.transform(
-        whole,
+    overlapping = let(F.split(candidate, rf"(?<=\G.{{{PART}}})"), lambda parts: F.transform(
+        parts,
         lambda part, i: F.concat(
-            F.when(i > 0, F.right(F.get(whole, i - 1), F.lit(ENTROPY_WINDOW - 1))).otherwise(""), part
+            F.when(i > 0, F.right(F.get(parts, i - 1), F.lit(ENTROPY_WINDOW - 1))).otherwise(""), part
         ),
-    )
+    ))
     vowels = F.length(F.regexp_replace(candidate, "[^aeiouAEIOU]", ""))
     unspoken = F.when(F.lit(False), 0.0)
     for pattern, bits in UNSPOKEN_ENTROPY:
@@ -120,10 +122,7 @@ def scan(docs: DataFrame) -> DataFrame:
         F.array_sort(F.concat(of_kind(assign, 0), of_kind(access, 1), of_kind(locate(text, HEX), 2))).alias("base"),
         locate(text, CANDIDATE).alias("candidates"),
     )
-    fresh = F.filter(
-        "candidates",
-        lambda c: ~F.exists("base", lambda s: (s.start < c.end) & (c.start < s.end)) & is_random(c.match),
-    )
+    fresh = F.filter(apart(F.col("candidates"), F.col("base")), lambda c: is_random(c.match))
     added = F.when(F.size("candidates") > 0, of_kind(fresh, 3)).otherwise(F.array().cast(SPAN))
     return base.select("doc", "scanned", "base", F.array_sort(F.concat("base", added)).alias("spans"))
 

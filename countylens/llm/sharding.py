@@ -19,8 +19,10 @@ from countylens.sources.tables import table_path
 #: Slots of the lookup table; a prime, well over a hundred times the usual number of shards.
 TABLE_SIZE = 65_537
 SHARDS = 64
-#: A slot with more than this share of a shard's fair load has its rows spread over all shards.
+#: A key with more than this share of a shard's fair load has its rows spread over all shards,
 HOT_SHARE = 0.25
+#: unless it has so few rows that no shard could suffer.
+NEVER_HOT_ROWS = 100
 
 
 def lookup_table(shards: list[str], size: int = TABLE_SIZE) -> list[int]:
@@ -43,43 +45,57 @@ def lookup_table(shards: list[str], size: int = TABLE_SIZE) -> list[int]:
                 return slots
 
 
-def slot(*columns: Column, size: int = TABLE_SIZE) -> Column:
-    """The slot of a key."""
-    return F.pmod(F.xxhash64(*columns), F.lit(size)).cast("int")
+def slot(hashed: Column, size: int = TABLE_SIZE) -> Column:
+    """The slot of a hashed key."""
+    return F.pmod(hashed, F.lit(size)).cast("int")
 
 
-def place(docs: DataFrame, shards: list[str], key: str = "doc_id", size: int = TABLE_SIZE) -> DataFrame:
-    """``doc``, the whole row, with its ``slot``, ``shard`` and whether the slot is ``hot``.
+def crowded(hashes: DataFrame, limit: float) -> list[int]:
+    """Values of the column ``hashed`` with more rows than ``limit``.
 
-    Rows with equal keys share a shard, unless their slot holds more than a
-    quarter of what a shard should hold: such rows are spread by their text
-    and position instead, so one key with a third of all rows fills no shard.
-    Null keys are placed by the text.  The rows per slot are counted first; that
-    table and the lookup table have one row per slot, whatever the input.
+    Slots are counted first: their number is fixed, and only values in full
+    slots are counted one by one.  The limit bounds how many values there are.
+    """
+    slots = hashes.groupBy(slot(F.col("hashed")).alias("full")).count().where(F.col("count") > limit).select("full")
+    within = hashes.join(F.broadcast(slots), slot(F.col("hashed")) == F.col("full"))
+    return [row.hashed for row in within.groupBy("hashed").count().where(F.col("count") > limit).collect()]
+
+
+def place(docs: DataFrame, shards: list[str], key: str = "doc_id", size: int = TABLE_SIZE) -> DataFrame:
+    """``doc``, the whole row, with its ``slot``, ``shard`` and whether its key is ``hot``.
+
+    Rows with equal keys share a shard, unless the key has more than a hundred
+    rows and more than a quarter of what a shard should hold: its rows are spread
+    by their whole content instead, so one key with a third of all rows fills no
+    shard.  Only where a single content is that frequent too, its copies, which
+    nothing tells apart, are dealt out by position.  Null keys are placed by the
+    text.
     """
     spark = docs.sparkSession
     filled = ",".join(map(str, lookup_table(shards, size)))
     table = spark.range(1).select(F.posexplode(F.split(F.lit(filled), ",")).alias("claimed", "owner")).select(
         "claimed", F.col("owner").cast("int").alias("shard"))
-    own = F.when(F.col(key).isNull(), slot(F.col("text"), size=size)).otherwise(slot(F.col(key), size=size))
-    loads = docs.select(own.alias("counted")).groupBy("counted").agg(F.count("*").alias("load"))
-    total = loads.agg(F.sum("load")).first()[0] or 0
-    limit = max(HOT_SHARE * total / len(shards), 1.0)
-    hot = loads.where(F.col("load") > limit).select("counted")
-    rows = docs.select(F.struct("*").alias("doc"), own.alias("own"), F.monotonically_increasing_id().alias("position"))
-    spread = F.when(F.col("counted").isNull(), F.col("own")).otherwise(slot(F.col("doc.text"), F.col("position"), size=size))
+    own = F.when(F.col(key).isNull(), F.xxhash64("text")).otherwise(F.xxhash64(key))
+    content = F.xxhash64(F.to_json(F.struct(*(F.col(f"`{name}`") for name in docs.columns))))
+    limit = max(HOT_SHARE * docs.count() / len(shards), NEVER_HOT_ROWS)
+    hot = crowded(docs.select(own.alias("hashed")), limit)
+    copies = crowded(docs.where(own.isin(hot)).select(content.alias("hashed")), limit) if hot else []
+    is_hot = own.isin(hot) if hot else F.lit(False)
+    spread = F.when(~is_hot, own).when(content.isin(copies) if copies else F.lit(False), F.xxhash64(F.monotonically_increasing_id())).otherwise(content)
     return (
-        rows.join(F.broadcast(hot), F.col("own") == F.col("counted"), "left")
-        .select("doc", spread.alias("slot"), F.col("counted").isNotNull().alias("hot"))
+        docs.select(F.struct("*").alias("doc"), slot(spread, size).alias("slot"), is_hot.alias("hot"))
         .join(F.broadcast(table), F.col("slot") == F.col("claimed"))
         .select("doc", "slot", "shard", "hot")
     )
 
 
 def write_shards(docs: DataFrame, path: str, shards: list[str], key: str = "doc_id") -> None:
-    """Write every shard's rows, with all their columns, to its own folder ``shard_no=<n>``."""
-    placed = place(docs, shards, key)
-    placed.select("doc.*", F.col("shard").alias("shard_no")).repartition("shard_no").write.partitionBy("shard_no").parquet(path)
+    """Write every shard's rows, with all their columns, to its own folder ``shard_no=<n>``.
+
+    Large shards are written by several tasks, small ones by one.
+    """
+    placed = place(docs, shards, key).select("doc.*", F.col("shard").alias("shard_no"))
+    placed.hint("rebalance", "shard_no").write.partitionBy("shard_no").parquet(path)
 
 
 def shard_placement_job(spark: SparkSession, data_dir: str) -> DataFrame:
