@@ -79,9 +79,11 @@ def corpus_frequencies(docs: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
-def anchors(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def anchors(docs: DataFrame, benchmark: DataFrame, near: bool = True) -> DataFrame:
     """The rarest terms of every window, with the item's words around them.
 
+    Exact passages need one term per window, proximity matches three.
+
     Columns ``term, item_before, item_after, item_words, ids``; the words before
     run away from the anchor, so both sides start next to it.
     """
@@ -97,7 +99,7 @@ def anchors(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     width = F.least(F.lit(WINDOW), F.size("item"))
     rarest = F.transform(
         F.sequence(F.lit(1), F.size("item") - width + 1),
-        lambda start: F.slice(F.array_sort(F.transform(F.slice("ranks", start, width), lambda r: F.struct(r.n, r.at))), 1, ANCHORS),
+        lambda start: F.slice(F.array_sort(F.transform(F.slice("ranks", start, width), lambda r: F.struct(r.n, r.at))), 1, ANCHORS if near else 1),
     )
     chosen = ranked.select("item", "ids", F.explode(F.array_distinct(F.flatten(rarest))).alias("rarest")).where("rarest.n > 0")
     at = F.col("rarest.at")
@@ -157,15 +159,16 @@ def _near(before: Column, after: Column, width: Column) -> Column:
     return enough(same) & F.exists(starts, lambda start: enough(F.slice(same, start, width)))
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, near: bool = True) -> DataFrame:
     """One row per document with a match: covered words, items found, items nearby.
 
     Columns ``doc_id, text_hash, n_hit, item_ids, near_ids``.  A word is covered
     if it lies in any occurrence of a window.  Documents are told apart by id and
-    text, so repeated rows share one result.
+    text, so repeated rows share one result.  Without ``near``, items that occur only
+    with words changed are not looked for.
     """
     spark = docs.sparkSession
-    wanted = anchors(docs, benchmark)
+    wanted = anchors(docs, benchmark, near)
     index = postings(docs, wanted.select("term").distinct())
     path = fresh_dir(spark, "postings")
     index.write.parquet(path)
@@ -182,7 +185,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .select(
             "doc_id", "text_hash", "ids", (F.col("at") - left).alias("first"), (F.col("at") + right + 1).alias("end"),
             (left + right + 1 >= F.col("width")).alias("exact"),
-            _near(F.col("same_before"), F.col("same_after"), F.col("width")).alias("near"),
+            (_near(F.col("same_before"), F.col("same_after"), F.col("width")) if near else F.lit(False)).alias("near"),
         )
         .where("exact OR near")
     )
@@ -225,7 +228,7 @@ def report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents without any benchmark passage, with all their columns."""
-    found = find_passages(docs, benchmark).where("n_hit > 0").select("doc_id", "text_hash")
+    found = find_passages(docs, benchmark, near=False).where("n_hit > 0").select("doc_id", "text_hash")
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
     same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
     return rows.join(found, same, "left_anti").select("doc.*")

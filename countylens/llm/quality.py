@@ -141,7 +141,9 @@ def trusted_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     byte = F.conv(F.hex(F.substring("bits", F.floor(F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     likely = rows.join(F.broadcast(bitmap), F.col("own_stretch") == F.col("stretch")).where(
         F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1)
-    return likely.select("doc_id", "text").join(ids.hint("merge"), F.col("doc_id") == F.col("trusted_id"), "left_semi").select("text")
+    # A semi-join would be moved below the bitmap, and with it all texts.
+    return likely.select("doc_id", "text").join(
+        ids.distinct().hint("merge"), F.col("doc_id").cast("long") == F.col("trusted_id")).select("text")
 
 
 def fit(docs: DataFrame, trusted: DataFrame) -> QualityModel:
