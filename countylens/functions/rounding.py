@@ -14,30 +14,56 @@ from pyspark.sql import functions as F
 # Type used when summing double values exactly.  Source values carry at most a
 # few decimals, so six keep them exact.
 SUM_TYPE = "decimal(38,6)"
+# Values below this leave room to sum 10**16 of them.
+LARGEST_EXACT = 1e15
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_exact(value: Column | str) -> Column:
+    """Whether a double can be summed exactly: six decimals hold it, and sums of it have room; null for null."""
+    c = _col(value)
+    held = c.try_cast(SUM_TYPE).cast("double") == c
+    return F.when(c.isNotNull(), F.coalesce(held & (F.abs(c) < LARGEST_EXACT), F.lit(False)))
+
+
 def exact_sum(value: Column | str) -> Column:
-    """Order-independent sum of a double column, as ``decimal(38,6)``."""
-    return F.sum(_col(value).try_cast(SUM_TYPE))
+    """Order-independent sum, as ``decimal(38,6)``, of the values that :func:`is_exact` accepts."""
+    c = _col(value)
+    return F.sum(F.when(is_exact(c), c.try_cast(SUM_TYPE)))
 
 
-def is_exact(value: Column | str) -> Column:
-    """Whether ``decimal(38,6)`` holds a double unchanged; null for null."""
+def other_sum(value: Column | str) -> Column:
+    """Plain sum of the values that :func:`exact_sum` leaves out; null where there are none."""
+    c = _col(value)
+    return F.sum(F.when(~is_exact(c), c))
+
+
+def exact_mean(value: Column | str) -> Column:
+    """Mean of the non-null values, whatever their size; null without any.
+
+    Values that decimals hold are summed exactly, so partitioning can change the
+    last digits only where others, such as ``1e40`` or ``4e-7``, take part.
+    """
     c = _col(value)
-    return F.when(c.isNotNull(), F.coalesce(c.try_cast(SUM_TYPE).cast("double") == c, F.lit(False)))
+    total = F.coalesce(exact_sum(c).cast("double"), F.lit(0.0)) + F.coalesce(other_sum(c), F.lit(0.0))
+    return F.when(F.count(c) > 0, total / F.count(c))
 
 
-def half_up_mean(total: Column | str, n: Column | str, digits: int = 1) -> Column:
+def half_up_mean(total: Column | str, n: Column | str, digits: int = 1, other: Column | str | None = None) -> Column:
     """``total / n`` rounded to ``digits`` decimals, ties away from zero, exactly.
 
     ``total`` is an exact decimal sum and ``n`` a count.  Null when ``n`` is 0
     or null.  The quotient is taken with integral division so no intermediate
-    rounding can move a value across a tie.
+    rounding can move a value across a tie.  ``other`` is the sum of values that
+    decimals do not hold; where it is not null, the mean is rounded as a double.
     """
+    if other is not None:
+        whole = F.coalesce(_col(total).cast("double"), F.lit(0.0)) + _col(other)
+        return F.when(_col(other).isNotNull(), F.when(_col(n) > 0, F.round(whole / _col(n), digits))).otherwise(
+            half_up_mean(total, n, digits))
     t, k = _col(total), _col(n)
     scale = 10**digits
     twice = (t * F.lit(2 * scale)).cast(SUM_TYPE)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countylens.functions.numbers import parse_report_number
-from countylens.functions.rounding import exact_sum, half_up_mean
+from countylens.functions.rounding import exact_sum, half_up_mean, other_sum
 from countylens.operators.selection import classify, level_rank, not_suppressed
 
 ROW_NO = "row_no"
@@ -123,8 +123,8 @@ def combine_bands(df: DataFrame, key: str, total: str, count: str, percent: str,
 
 def scope_mean(df: DataFrame, keys: Sequence[str], value: str, alias: str, digits: int = 1) -> DataFrame:
     """Mean of non-null values per key, rounded half up exactly to ``digits`` decimals."""
-    agg = df.groupBy(*keys).agg(exact_sum(value).alias("_s"), F.count(value).alias("_n"))
-    return agg.select(*keys, half_up_mean("_s", "_n", digits).alias(alias))
+    agg = df.groupBy(*keys).agg(exact_sum(value).alias("_s"), other_sum(value).alias("_x"), F.count(value).alias("_n"))
+    return agg.select(*keys, half_up_mean("_s", "_n", digits, "_x").alias(alias))
 
 
 def distinct_rows(df: DataFrame, ignore: Sequence[str] = (ROW_NO,)) -> DataFrame:

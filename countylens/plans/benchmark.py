@@ -19,7 +19,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from countylens.functions.rounding import exact_sum, half_up_mean, half_up_mean_sql
+from countylens.functions.rounding import exact_sum, half_up_mean, half_up_mean_sql, other_sum
 from countylens.operators.selection import latest_per_key
 from countylens.plans.estimates import CRUDE, CURATED_COLUMNS, CURATED_SQL, curated_estimates, valid_rows
 from countylens.sources.csv import scan_csv, sink_csv
@@ -41,7 +41,7 @@ VALUE_COLUMNS = ("local_avg", "state_avg", "national_avg", "target")
 
 
 def _sums(prefix: str) -> list[Column]:
-    return [F.sum("_s").alias(f"{prefix}_s"), F.sum("_n").alias(f"{prefix}_n")]
+    return [F.sum(f"_{part}").alias(f"{prefix}_{part}") for part in "sxn"]
 
 
 def _scoped_means(place_agg: DataFrame, local: DataFrame, scope_key: str, per: Sequence[str] = ()) -> DataFrame:
@@ -58,9 +58,9 @@ def _scoped_means(place_agg: DataFrame, local: DataFrame, scope_key: str, per: S
             "geo_id",
             *per,
             "measure",
-            half_up_mean("lo_s", "lo_n").alias("local_avg"),
-            half_up_mean("st_s", "st_n").alias("state_avg"),
-            half_up_mean("na_s", "na_n").alias("national_avg"),
+            half_up_mean("lo_s", "lo_n", other="lo_x").alias("local_avg"),
+            half_up_mean("st_s", "st_n", other="st_x").alias("state_avg"),
+            half_up_mean("na_s", "na_n", other="na_x").alias("national_avg"),
         )
     )
 
@@ -127,7 +127,7 @@ def benchmark_comparison(
     )
     place_agg = materialize(
         facts.groupBy("state_desc", "location_name", "measure").agg(
-            exact_sum("data_value").alias("_s"), F.count("data_value").alias("_n")
+            exact_sum("data_value").alias("_s"), other_sum("data_value").alias("_x"), F.count("data_value").alias("_n")
         )
     )
     names = (
@@ -160,7 +160,7 @@ def benchmark_comparison_latest(
     )
     place_agg = materialize(
         facts.groupBy("location_id", "state_desc", "measure").agg(
-            exact_sum("data_value").alias("_s"), F.count("data_value").alias("_n")
+            exact_sum("data_value").alias("_s"), other_sum("data_value").alias("_x"), F.count("data_value").alias("_n")
         )
     )
     listed = area_places.select("geo_id", "location_id").distinct()
@@ -199,7 +199,7 @@ def benchmark_trend(
     )
     place_agg = materialize(
         standing.groupBy("release", "location_id", "state_desc", "measure").agg(
-            exact_sum("data_value").alias("_s"), F.count("data_value").alias("_n")
+            exact_sum("data_value").alias("_s"), other_sum("data_value").alias("_x"), F.count("data_value").alias("_n")
         )
     )
     local = (

@@ -15,10 +15,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from countylens.functions.rounding import exact_sum, is_exact
+from countylens.functions.rounding import exact_mean
 from countylens.operators.selection import latest_per_key
-from countylens.sources.tables import read_table
+from countylens.sources.tables import SCHEMAS, read_table
 from countylens.workspace import fresh_dir, read_versioned, replace_table
 
 ESTIMATE_KEY = ("location_id", "measure_id", "data_value_type_id")
@@ -179,12 +180,6 @@ def approx_measure_quantiles(place_measures: DataFrame, accuracy: int = 10000) -
     )
 
 
-def exact_mean(value: Column | str) -> Column:
-    """Mean of non-null values as a double, from an exact decimal sum where decimals hold them all."""
-    c = F.col(value) if isinstance(value, str) else value
-    return F.when(F.count(F.when(~is_exact(c), 1)) > 0, F.avg(c)).otherwise(exact_sum(c).cast("double") / F.count(c))
-
-
 def state_measure_means(place_measures: DataFrame) -> DataFrame:
     """Count, mean, min, max and sample spread per state, measure and value type."""
     facts = curated_estimates(place_measures, ["state_abbr", "data_value"])
@@ -341,7 +336,8 @@ def ingest_place_measures_job(spark: SparkSession, data_dir: str, out_dir: str |
     out = out_dir or fresh_dir(spark, "ingest_place_measures")
     clean = os.path.join(out, "clean")
     write_ingest(_facts(spark, data_dir), clean, os.path.join(out, "quarantine"))
-    return spark.read.parquet(clean).select(*CURATED_COLUMNS)
+    fields = {field.name: field for field in SCHEMAS["place_measures"].fields}
+    return spark.read.schema(StructType([fields[name] for name in CURATED_COLUMNS])).parquet(clean).select(*CURATED_COLUMNS)
 
 
 def upsert_place_measures_job(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:

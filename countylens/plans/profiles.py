@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countylens.functions.rounding import shortest_decimal_text
+from countylens.functions.rounding import exact_mean, shortest_decimal_text
 from countylens.operators.selection import level_rank
 from countylens.plans import presets as P
 from countylens.plans.reports import AGE_PROFILE_SQL, CURRENT_SQL, age_profile, band_rows, export_lines, fold_sql
@@ -90,8 +90,7 @@ def weighted_coverage_rates(report_files: DataFrame, report_lines: DataFrame) ->
     folded = bands.groupBy("geo_id", "age_group", "table_code").agg(
         F.sum(F.when(both, F.col("count"))).alias("_c"),
         F.sum(F.when(both, F.col("total"))).alias("_t"),
-        F.sum(F.col("percent").cast("decimal(38,6)")).alias("_ps"),
-        F.count("percent").alias("_pn"),
+        exact_mean("percent").alias("mean_percent"),
     )
     source = None
     for code in codes:
@@ -103,7 +102,7 @@ def weighted_coverage_rates(report_files: DataFrame, report_lines: DataFrame) ->
         "age_group",
         source.alias("source"),
         F.when(F.col("_t") != 0, F.lit(100.0) * F.col("_c") / F.col("_t")).alias("weighted_percent"),
-        F.when(F.col("_pn") > 0, F.col("_ps").cast("double") / F.col("_pn")).alias("mean_percent"),
+        "mean_percent",
     )
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countylens.functions.numbers import parse_report_number
-from countylens.functions.rounding import exact_sum
+from countylens.functions.rounding import exact_mean
 from countylens.operators.selection import (
     classify,
     contains_any,
@@ -177,8 +177,7 @@ def _source_aggs(code: str, name: str) -> list[Column]:
         ),
         F.count(F.when(mine, 1)).alias(f"_{name}_rows"),
         F.sum(F.when(mine, F.col("count"))).alias(f"_{name}_count"),
-        exact_sum(F.when(mine, F.col("percent"))).alias(f"_{name}_psum"),
-        F.count(F.when(mine, F.col("percent"))).alias(f"_{name}_pn"),
+        exact_mean(F.when(mine, F.col("percent"))).alias(f"_{name}_percent"),
     ]
 
 
@@ -192,11 +191,10 @@ def _source_values(code: str, name: str) -> dict[str, Column]:
             "percent": first["percent"],
         }
     rows = F.col(f"_{name}_rows")
-    pn = F.col(f"_{name}_pn")
     return {
         "total": F.col(f"_{name}_total"),
         "count": F.when(rows > 0, F.coalesce(F.col(f"_{name}_count"), F.lit(0.0))),
-        "percent": F.when(pn > 0, F.col(f"_{name}_psum").cast("double") / pn),
+        "percent": F.col(f"_{name}_percent"),
     }
 
 

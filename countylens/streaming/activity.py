@@ -78,14 +78,16 @@ def run_edit_activity(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        hour = F.timestamp_micros(F.unix_micros("sent_at") - F.pmod(F.unix_micros("sent_at"), F.lit(HOUR)))
-        counts = batch.groupBy("geo_id", hour.alias("window_start"), "session_id").agg(F.count("*").alias("n_edits"))
+        counts = batch.groupBy("geo_id", "window_start", "session_id").agg(F.count("*").alias("n_edits"))
         append_history(counts, os.path.join(work_dir, "counts"), batch_id, _week(F.unix_micros("window_start")))
         _close_windows(spark, work_dir, batch, batch_id)
         batch.unpersist()
 
     edits = stream_table(spark, source_dir, "kpi_edits", max_files_per_trigger)
-    fresh = edits.withWatermark("sent_at", f"{LATENESS // HOUR} hours").dropDuplicatesWithinWatermark(["session_id", "seq"])
+    hour = F.timestamp_micros(F.unix_micros("sent_at") - F.pmod(F.unix_micros("sent_at"), F.lit(HOUR)))
+    # A copy that names another area or hour counts there as well, so no copy's arrival decides for the others.
+    fresh = edits.withColumn("window_start", hour).withWatermark("sent_at", f"{LATENESS // HOUR} hours").dropDuplicatesWithinWatermark(
+        ["geo_id", "window_start", "session_id", "seq"])
     run_available(fresh, apply, os.path.join(work_dir, "checkpoint"))
 
 

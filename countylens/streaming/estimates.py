@@ -1,15 +1,13 @@
 """Continuous upsert of place estimates into the curated table.
 
-Each micro-batch of new estimate rows is validated: invalid rows go to the
-quarantine log, and the batch's newest valid row per key goes to the curated
-table.  The newest release wins whenever rows are merged, so the result does not
-depend on how they were batched or in what order the files arrived.
-
-The table is kept in segments.  Batch number n (from one) writes the merged rows
-of its last 2^k batches, where 2^k is the largest power of two that divides n.
-The table after n batches is then spread over at most log2 n segments, and every
-row is rewritten at most log2 n times.  A batch that is replayed reads the same
-older segments and writes the same rows.
+Spark's state store keeps the newest release of every estimate.  A micro-batch
+compares its rows with that state and writes the estimates it touched, so it costs
+what its own rows cost, whatever has arrived before, and neither batching nor the
+files' order changes the result.  Rows that fail validation go to the quarantine
+log, which a query of its own fills.
+
+For tables beyond the executors' memory, set
+``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
 """
 
 from __future__ import annotations
@@ -19,14 +17,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from countylens.plans.estimates import (
-    CURATED_COLUMNS,
-    curated_estimates,
-    merge_estimates,
-    quarantined_rows,
-)
+from countylens.plans.estimates import CURATED_COLUMNS, curated_estimates, merge_estimates, quarantined_rows
 from countylens.sources.tables import SCHEMAS
-from countylens.streaming.common import batch_ids, batch_path, run_available, stream_table, write_batch
+from countylens.streaming.common import BATCH_COLUMN, read_log, run_available, stream_table, write_batch
 from countylens.workspace import fresh_dir
 
 
@@ -35,63 +28,24 @@ def _curated_schema() -> StructType:
     return StructType([fields[c] for c in CURATED_COLUMNS])
 
 
-def _covered(n: int) -> int:
-    """How many batches segment ``n``, counted from one, covers."""
-    return n & -n
-
-
-def merged_segments(batch_id: int) -> list[int]:
-    """Batch ids of the older segments that this batch merges into its own."""
-    n = batch_id + 1
-    start, found, last = n - _covered(n), [], n - 1
-    while last > start:
-        found.append(last - 1)
-        last -= _covered(last)
-    return found
-
-
-def current_segments(last_batch_id: int) -> list[int]:
-    """Batch ids of the segments that together hold the table after a batch."""
-    found, last = [], last_batch_id + 1
-    while last > 0:
-        found.append(last - 1)
-        last -= _covered(last)
-    return found
-
-
-def _read_segments(spark: SparkSession, table_dir: str, batch_ids: list[int]) -> DataFrame:
-    return spark.read.schema(_curated_schema()).parquet(*(batch_path(table_dir, number) for number in batch_ids))
-
-
 def run_place_measures_upsert(
     spark: SparkSession,
     source_dir: str,
     work_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Apply every estimate file available in ``source_dir`` to the curated log."""
-    table = os.path.join(work_dir, "curated")
-    quarantine = os.path.join(work_dir, "quarantine")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(quarantined_rows(batch), quarantine, batch_id)
-        rows = curated_estimates(batch).select(*CURATED_COLUMNS)
-        older = merged_segments(batch_id)
-        if older:
-            rows = merge_estimates(_read_segments(spark, table, older), rows)
-        write_batch(rows, table, batch_id)
-
+    """Apply every estimate file available in ``source_dir`` to the curated table."""
     stream = stream_table(spark, source_dir, "place_measures", max_files_per_trigger)
-    run_available(stream, apply, os.path.join(work_dir, "checkpoint"))
+    for name, rows, mode in (("curated", curated_estimates(stream).select(*CURATED_COLUMNS), "update"),
+                             ("quarantine", quarantined_rows(stream), "append")):
+        log = os.path.join(work_dir, name)
+        run_available(rows, lambda batch, batch_id, log=log: write_batch(batch, log, batch_id),
+                      os.path.join(work_dir, "checkpoint", name), mode)
 
 
 def read_curated(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The curated table: newest release per key over all applied batches."""
-    table = os.path.join(work_dir, "curated")
-    done = batch_ids(spark, table)
-    if not done:
-        return spark.createDataFrame([], _curated_schema())
-    return merge_estimates(None, _read_segments(spark, table, current_segments(max(done))))
+    """The curated table: the newest release of each estimate over all written updates."""
+    return merge_estimates(None, read_log(spark, os.path.join(work_dir, "curated"), _curated_schema()).drop(BATCH_COLUMN))
 
 
 def stream_place_measures_upsert_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

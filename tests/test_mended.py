@@ -8,9 +8,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from countylens.functions.rounding import exact_mean
 from countylens.operators import frame
-from countylens.plans import areas, estimates, exports, scorecard
+from countylens.plans import areas, estimates, exports, reports, scorecard
 from countylens.sources.csv import scan_csv, sink_csv
+from countylens.sources.tables import SCHEMAS
 
 
 @pytest.fixture
@@ -62,3 +64,29 @@ def test_export_without_lines_is_quarantined(spark):
     checked = exports.validated_lines(files, lines)
     assert exports.quarantined_exports(checked).first().reason == "too_few_lines"
     assert exports.stage_lines(checked).count() == 0
+
+
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_means_of_any_number(spark, partitions):
+    rows = [("big", 1e40), ("big", 10.0), ("small", 4e-7), ("tie", 0.05), ("tie", 0.25), ("mixed", 3.25), ("mixed", 1e-9), ("none", None)]
+    table = spark.createDataFrame(rows, "k string, v double").repartition(partitions)
+    means = {r.k: r.m for r in table.groupBy("k").agg(exact_mean("v").alias("m")).collect()}
+    assert means == {"big": 5e39, "small": 4e-7, "tie": 0.15, "mixed": (3.25 + 1e-9) / 2, "none": None}
+    rounded = {r.k: r.m for r in frame.scope_mean(table, ["k"], "v", "m").collect()}
+    assert rounded == {"big": 5e39, "small": 0.0, "tie": 0.2, "mixed": 1.6, "none": None}
+
+
+def test_percents_of_any_size_reach_the_profile(spark):
+    cells = {f"c{i}": None for i in range(1, 12)}
+    band = lambda percent: {**cells, "table_code": "S2703", "age_group": "19-64", "total": 1.0, "count": 1.0, "percent": percent}
+    rows = [{**band(p), "geo_id": 1, "line_no": i} for i, p in enumerate((1e40, 10.0))]
+    bands = spark.createDataFrame(rows, "geo_id long, table_code string, age_group string, line_no int, total double, count double, percent double")
+    folded = reports.fold_sources(bands, ["S2703"])
+    assert folded.select(reports._source_values("S2703", "private")["percent"].alias("p")).first().p == 5e39
+
+
+def test_empty_tables_are_ingested(spark, tmp_path):
+    for name in ("place_measures", "report_files", "report_lines"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert estimates.ingest_place_measures_job(spark, str(tmp_path)).count() == 0
+    assert exports.ingest_report_exports_job(spark, str(tmp_path)).count() == 0

@@ -54,8 +54,7 @@ def test_scorecard_stream_survives_restart(spark, sf_small, tmp_path):
     SS.run_kpi_scorecard_stream(spark, str(source), comparison_path, work, max_files_per_trigger=1)
     assert len(os.listdir(os.path.join(work, "scorecards"))) == 4
     assert_same_rows(SS.read_scorecards(spark, work), S.kpi_scorecard_job(spark, sf_small))
-    quarantine = spark.read.parquet(os.path.join(work, "quarantine")).drop("batch_id")
-    assert_same_rows(quarantine, S.invalid_edits_job(spark, sf_small))
+    assert_same_rows(SS.read_quarantine(spark, work), S.invalid_edits_job(spark, sf_small))
 
 
 def test_upsert_stream_ignores_arrival_order(spark, sf_small, tmp_path):
@@ -136,15 +135,6 @@ def test_small_batch_reads_only_its_own_bucket(spark, tmp_path):
     assert len([name for name in os.listdir(log) if name.startswith("bucket=")]) > 20
 
 
-def test_table_after_any_batch_lies_in_few_segments():
-    covered = {}
-    for batch in range(100):
-        covered[batch] = {batch}.union(*(covered[older] for older in SE.merged_segments(batch)))
-        current = SE.current_segments(batch)
-        assert len(current) <= 7
-        assert sorted(b for segment in current for b in covered[segment]) == list(range(batch + 1))
-
-
 def test_activity_stream_counts_redeliveries_once(spark, sf_small, tmp_path):
     source, work = tmp_path / "source", str(tmp_path / "work")
     source.mkdir()
@@ -163,3 +153,42 @@ def test_activity_stream_counts_redeliveries_once(spark, sf_small, tmp_path):
     assert closed.count() == over.sum()
     assert closed.join(SA.read_activity(spark, work), ["geo_id", "window_start", "n_edits", "n_sessions"], "left_anti").count() == 0
     assert closed.where(F.col("n_edits") <= 0).count() == 0
+
+
+def test_streamed_updates_hold_touched_keys_only(spark, sf_small, tmp_path):
+    """Whatever came before, a batch writes the estimates and sessions that it touches."""
+    source, work = tmp_path / "source", str(tmp_path / "work")
+    source.mkdir()
+    facts = pq.read_table(f"{sf_small}/place_measures.parquet")
+    edits = pq.read_table(f"{sf_small}/kpi_edits.parquet")
+    comparison_path = os.path.join(work, "comparison")
+    SS.write_comparison(benchmark_comparison(*comparison_inputs(spark, sf_small)), comparison_path)
+    for label, rows, changes in (("a", facts, edits), ("b", facts.slice(0, 5), edits.slice(0, 2))):
+        pq.write_table(rows, source / f"place_measures-{label}.parquet")
+        pq.write_table(changes, source / f"kpi_edits-{label}.parquet")
+        SE.run_place_measures_upsert(spark, str(source), work)
+        SS.run_kpi_scorecard_stream(spark, str(source), comparison_path, os.path.join(work, "cards"))
+    last = spark.read.parquet(os.path.join(work, "curated")).where("batch_id = 1")
+    assert 0 < last.count() <= 5
+    touched = spark.read.parquet(os.path.join(work, "cards", "scorecards")).where("batch_id = 1")
+    assert {r.session_id for r in touched.select("session_id").distinct().collect()} <= set(edits.slice(0, 2)["session_id"].to_pylist())
+    assert_same_rows(SE.read_curated(spark, work), E.curated_estimates(read_table(spark, sf_small, "place_measures")), tol=0)
+    assert_same_rows(SS.read_scorecards(spark, os.path.join(work, "cards")), S.kpi_scorecard_job(spark, sf_small))
+
+
+def test_copies_of_an_edit_count_where_they_say(spark, sf_small, tmp_path):
+    """Made-up copies of one edit that name another area and another hour."""
+    edits = pd.read_parquet(f"{sf_small}/kpi_edits.parquet").head(1)
+    other = edits.assign(geo_id=-1, received_at=edits.received_at + pd.Timedelta(minutes=1))
+    later = edits.assign(sent_at=edits.sent_at + pd.Timedelta(hours=2))
+    rows = pd.concat([edits, other, later, other, edits])
+    source = tmp_path / "source"
+    source.mkdir()
+    schema = pq.read_schema(f"{sf_small}/kpi_edits.parquet")
+    pq.write_table(pa.Table.from_pandas(rows, schema=schema, preserve_index=False), source / "kpi_edits.parquet")
+    found = SA.stream_edit_activity_job(spark, str(source), str(tmp_path / "work")).collect()
+    assert len(found) == 3 and {(r.n_edits, r.n_sessions) for r in found} == {(1, 1)}
+    table = spark.read.schema(SCHEMAS["kpi_edits"]).parquet(str(source))
+    comparison = benchmark_comparison(*comparison_inputs(spark, sf_small))
+    by_day = S.edit_activity_by_day(table, S.base_table(comparison)).where("geo_id = -1").collect()
+    assert len(by_day) == 1 and by_day[0].n_edits == 1
