@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from countylens.functions.numbers import parse_report_number
 from countylens.functions.rounding import exact_sum, half_up_mean, other_sum
+from countylens.operators.numbering import number_rows
 from countylens.operators.selection import classify, level_rank, not_suppressed
 
 ROW_NO = "row_no"
@@ -166,8 +167,14 @@ def page_rows(df: DataFrame, order_by: Sequence[str], page: int = 1, size: int =
     """One page of each group's rows in order, with ``position`` and ``total_rows``.
 
     Rows that tie on ``order_by`` follow ``tie_break``, where there is such a
-    column, so that none repeats or goes missing between pages.
+    column, so that none repeats or goes missing between pages.  With no ``by``, pages
+    are those of the whole table, which is numbered without one task that sorts it all.
     """
+    if not by:
+        order = [*order_by, *([tie_break] if tie_break in df.columns else [])]
+        numbered = number_rows(df, order, "position")
+        return numbered.where(F.col("position").between((page - 1) * size + 1, page * size)).withColumn(
+            "total_rows", F.lit(numbered.count()).cast("bigint"))
     w = Window.partitionBy(*by).orderBy(*order_by, *([tie_break] if tie_break in df.columns else []))
     first = (page - 1) * size + 1
     return (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from countylens.functions.rounding import exact_mean
 from countylens.operators import frame
 from countylens.plans import areas, estimates, exports, reports, scorecard
-from countylens.sources.csv import scan_csv, sink_csv
+from countylens.sources.csv import scan_csv, scan_csv_in_order, sink_csv
 from countylens.sources.tables import SCHEMAS
 
 
@@ -85,6 +85,29 @@ def test_percents_of_any_size_reach_the_profile(spark):
     assert folded.select(reports._source_values("S2703", "private")["percent"].alias("p")).first().p == 5e39
 
 
+def test_csv_files_read_in_order(spark, tmp_path):
+    rows = [(i, pick) for i, pick in enumerate(random.Random(3).choices(["Ünna ", " b", "a,b", 'say "x"', "z", None, "B"], k=3000))]
+    table = spark.createDataFrame(rows, "n int, name string").repartition(5)
+    path, before = str(tmp_path / "out"), spark.conf.get("spark.sql.adaptive.enabled")
+    expected = [(k, n, name) for k, (n, name) in enumerate(sorted(rows, key=lambda r: (r[1] is None, (r[1] or "").encode(), r[0])), 1)]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for files in (7, 3):
+            spark.conf.set("spark.sql.shuffle.partitions", files)
+            sink_csv(table, path, order_by=["name", "n"])
+            assert 1 < len(list((tmp_path / "out").glob("part-*"))) <= files
+            assert sorted(tuple(r) for r in scan_csv_in_order(spark, path, table.schema).collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_pages_of_a_whole_table(spark):
+    rows = spark.range(5000).select(F.lit("x").alias("name"), (5000 - F.col("id")).alias("row_no")).repartition(6)
+    page = frame.page_rows(rows, ["name"], page=400, by=())
+    assert sorted((r.position, r.row_no, r.total_rows) for r in page.collect()) == [(i, i, 5000) for i in range(3991, 4001)]
+
+
 def test_empty_tables_are_ingested(spark, tmp_path):
     for name in ("place_measures", "report_files", "report_lines"):
         spark.createDataFrame([], SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
