@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from countylens.sources.tables import table_path
 
 BUCKETS = 1 << 16
+#: Most tasks per core that count n-grams.
+TASKS_PER_CORE = 4
 #: Bits of the bitmap that tells likely trusted documents from others: 8 MB.
 BITMAP_SLOTS = 1 << 26
 #: Pseudo-count that draws n-grams with little evidence towards a ratio of one.
@@ -116,7 +118,10 @@ def count_ngrams(texts: DataFrame) -> np.ndarray:
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
 
-    totals = texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    # A task passes on up to one row per bucket, however much it read: fewer, longer tasks move fewer rows.
+    tasks = TASKS_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism
+    found = texts.coalesce(tasks).mapInArrow(count, "bucket long, n long")
+    totals = found.groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(BUCKETS)
     counts[totals["bucket"]] = totals["n"]
     return counts
