@@ -15,11 +15,12 @@ the scorecard jobs read it in several branches.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from countylens.functions.rounding import exact_sum, half_up_mean, half_up_mean_sql, other_sum
+from countylens.functions.rounding import SUM_TYPE, exact_sum, half_up_mean, half_up_mean_sql, is_exact, other_sum
 from countylens.operators.selection import latest_per_key
 from countylens.plans.estimates import CRUDE, CURATED_COLUMNS, CURATED_SQL, curated_estimates, valid_rows
 from countylens.sources.csv import scan_csv, sink_csv
@@ -44,15 +45,13 @@ def _sums(prefix: str) -> list[Column]:
     return [F.sum(f"_{part}").alias(f"{prefix}_{part}") for part in "sxn"]
 
 
-def _scoped_means(place_agg: DataFrame, local: DataFrame, scope_key: str, per: Sequence[str] = ()) -> DataFrame:
-    """Join local sums to state and national sums; ``scope_key`` names the state column.
+def _scoped_means(local: DataFrame, state: DataFrame, nation: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Join local, state and national sums per measure, and take their means.
 
     ``per`` names further columns to keep apart, such as the release.
     """
-    state = place_agg.groupBy(*per, scope_key, "measure").agg(*_sums("st"))
-    nation = place_agg.groupBy(*per, "measure").agg(*_sums("na"))
     return (
-        local.join(state, [*per, scope_key, "measure"], "left")
+        local.join(state, [*per, "state_desc", "measure"], "left")
         .join(nation, [*per, "measure"], "left")
         .select(
             "geo_id",
@@ -65,6 +64,12 @@ def _scoped_means(place_agg: DataFrame, local: DataFrame, scope_key: str, per: S
     )
 
 
+def _comparison_means(place_agg: DataFrame, local: DataFrame) -> DataFrame:
+    """Means of ``local`` sums beside those of their state and the nation."""
+    state = place_agg.groupBy("state_desc", "measure").agg(*_sums("st"))
+    return _scoped_means(local, state, place_agg.groupBy("measure").agg(*_sums("na")))
+
+
 def _computed_only(name: str) -> Column:
     """Sort key that orders computed rows by ``name`` and leaves manual rows tied."""
     return F.when(~F.col("is_manual"), F.col(name))
@@ -140,7 +145,7 @@ def benchmark_comparison(
         .groupBy("geo_id", "state_desc", "measure")
         .agg(*_sums("lo"))
     )
-    computed = _scoped_means(place_agg, local, "state_desc")
+    computed = _comparison_means(place_agg, local)
     return _with_manual(computed, measure_targets, manual_measures)
 
 
@@ -170,46 +175,91 @@ def benchmark_comparison_latest(
         .agg(*_sums("lo"))
         .join(geo_areas.select("geo_id", "state_desc"), "geo_id")
     )
-    computed = _scoped_means(place_agg, local, "state_desc")
+    computed = _comparison_means(place_agg, local)
     return _with_manual(computed, measure_targets, manual_measures)
 
 
+def _changes(delivered: DataFrame) -> DataFrame:
+    """What each release adds to and takes from the sums of places, as ``_s, _n, _rows, _x``.
+
+    A delivered estimate is added at its own release and taken away at ``_until``,
+    the next one that delivers it again.  ``_x`` is no change but the whole value, for
+    every release it stands in: subtracting a double such as ``1e40`` would not
+    give back what was there before it.
+    """
+    value, exact = F.col("data_value"), F.coalesce(is_exact("data_value"), F.lit(True))
+    number = F.when(exact, F.coalesce(value.try_cast(SUM_TYPE), F.lit(0).cast(SUM_TYPE))).otherwise(F.lit(0).cast(SUM_TYPE))
+    counted = value.isNotNull().cast("long")
+
+    def event(release: Column, sign: int) -> Column:
+        return F.struct(
+            release.alias("release"), (number * sign).cast(SUM_TYPE).alias("_s"), (counted * sign).alias("_n"),
+            F.lit(sign).cast("long").alias("_rows"), F.lit(None).cast("double").alias("_x"))
+
+    def standing(release: Column) -> Column:
+        return F.struct(
+            release.alias("release"), F.lit(0).cast(SUM_TYPE).alias("_s"), F.lit(0).cast("long").alias("_n"),
+            F.lit(0).cast("long").alias("_rows"), value.alias("_x"))
+
+    stands = lambda r: (r >= F.col("release")) & (F.col("_until").isNull() | (r < F.col("_until")))
+    events = F.concat(
+        F.array(event(F.col("release"), 1)),
+        F.when(F.col("_until").isNotNull(), F.array(event(F.col("_until"), -1))).otherwise(F.array()),
+        F.when(~exact, F.transform(F.filter("_releases", stands), standing)).otherwise(F.array()),
+    )
+    return delivered.select("location_id", "state_desc", "measure", F.inline(events))
+
+
+def _running_sums(changes: DataFrame, keys: Sequence[str], releases: Column, prefix: str) -> DataFrame:
+    """Sums of the estimates that stand after every release, from the changes each release brings."""
+    so_far = Window.partitionBy(*keys).orderBy("release")
+    total = lambda name: F.sum(name).over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        changes.groupBy(*keys, "release").agg(*(F.sum(name).alias(name) for name in ("_s", "_n", "_rows", "_x")))
+        .select(*keys, F.col("release").alias("_from"), F.lead("release").over(so_far).alias("_until"),
+                total("_s").alias(f"{prefix}_s"), total("_n").alias(f"{prefix}_n"), F.col("_x").alias(f"{prefix}_x"),
+                total("_rows").alias("_rows"), releases.alias("_releases"))
+        .where("_rows > 0")
+        .withColumn("release", F.explode(F.expr("filter(_releases, r -> r >= _from AND (_until IS NULL OR r < _until))")))
+        .drop("_from", "_until", "_rows", "_releases")
+    )
+
+
 def benchmark_trend(
     place_measures: DataFrame, area_places: DataFrame, geo_areas: DataFrame, measure_targets: DataFrame
 ) -> DataFrame:
     """Each area's comparison as it stood after every release, and how it moved.
 
     An estimate holds from the release that delivers it until the next one that
-    delivers it again, so it counts in every release between.
+    delivers it again.  It is counted once where it comes and once where it
+    goes, not in every release between: the sums of areas, states and the nation
+    run over these changes, so the work follows what the releases deliver.
     """
     tracked = measure_targets.select("measure").distinct()
     key = ["location_id", "measure_id", "data_value_type_id"]
+    releases = place_measures.select(F.array_sort(F.collect_set("release"))).scalar()
     delivered = latest_per_key(
         valid_rows(place_measures).where(F.col("data_value_type_id") == CRUDE), [*key, "release"], [],
         [c for c in CURATED_COLUMNS if c not in (*key, "release")],
-    ).select(*key, "release", "state_desc", "measure", "data_value")
-    releases = place_measures.select(F.array_sort(F.collect_set("release"))).scalar()
+    ).select(*key, "release", "state_desc", "measure", "data_value", releases.alias("_releases"))
+    # A later delivery may name another measure text, so the next one is found before measures are chosen.
     following = F.lead("release").over(Window.partitionBy(*key).orderBy("release"))
-    standing = (
-        delivered.withColumns({"_from": F.col("release"), "_until": following, "_releases": releases})
-        .drop("release")
-        .join(tracked, "measure", "left_semi")
-        .withColumn("release", F.explode(F.expr(
-            "filter(_releases, r -> r >= _from AND (_until IS NULL OR r < _until))")))
-    )
-    place_agg = materialize(
-        standing.groupBy("release", "location_id", "state_desc", "measure").agg(
-            exact_sum("data_value").alias("_s"), other_sum("data_value").alias("_x"), F.count("data_value").alias("_n")
-        )
+    changes = materialize(
+        _changes(delivered.withColumn("_until", following).join(tracked, "measure", "left_semi"))
+        .groupBy("location_id", "state_desc", "measure", "release")
+        .agg(*(F.sum(name).alias(name) for name in ("_s", "_n", "_rows", "_x")))
     )
-    local = (
+    listed = (
         area_places.select("geo_id", "location_id").distinct()
-        .join(place_agg.drop("state_desc"), "location_id")
-        .groupBy("geo_id", "release", "measure")
-        .agg(*_sums("lo"))
         .join(geo_areas.select("geo_id", "state_desc"), "geo_id")
+        .join(changes.drop("state_desc"), "location_id")
     )
-    rows = _scoped_means(place_agg, local, "state_desc", ["release"]).join(measure_targets, "measure")
+    rows = _scoped_means(
+        _running_sums(listed, ["geo_id", "state_desc", "measure"], releases, "lo"),
+        _running_sums(changes, ["state_desc", "measure"], releases, "st"),
+        _running_sums(changes, ["measure"], releases, "na"),
+        ["release"],
+    ).join(measure_targets, "measure")
     earlier = F.lag("local_avg").over(Window.partitionBy("geo_id", "target_id").orderBy("release"))
     return rows.select(
         "geo_id", "target_id", "release", "disparity", "measure", *VALUE_COLUMNS,

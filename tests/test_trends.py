@@ -11,6 +11,7 @@ from countylens.plans import benchmark, estimates, scorecard
 from countylens.plans.significance import age_gap_significance
 from countylens.plans.tracking import kpi_tracking
 from countylens.sources.tables import SCHEMAS
+from tests.conftest import assert_same_rows
 
 
 def test_gap_equal_to_its_margin_is_not_significant(spark):
@@ -48,6 +49,31 @@ def test_newest_release_of_the_trend_is_the_latest_comparison(spark, sf_small, o
         assert newest.select(columns).exceptAll(latest).isEmpty()
 
 
+def test_trend_equals_the_comparison_after_each_release(spark, sf_small):
+    """Made-up deliveries: revised, withdrawn, moved to another state, and too large for decimals."""
+    facts = estimates.read_table(spark, sf_small, "place_measures")
+    _, listed, areas, targets, manual = benchmark.comparison_inputs(spark, sf_small)
+    known = facts.join(targets.select("measure"), "measure", "left_semi").where("data_value IS NOT NULL AND release < 2026")
+    some = known.where("crc32(cast(location_id AS string)) % 3 = 0")
+    changed = {
+        2030: {"data_value": F.lit(1e40), "low_confidence_limit": F.lit(None).cast("double"), "high_confidence_limit": F.lit(None).cast("double")},
+        2031: {"data_value": F.lit(None).cast("double")},
+        2032: {"state_desc": F.lit("Elsewhere")},
+        2034: {"data_value": F.col("data_value")},
+    }
+    for release, columns in changed.items():
+        facts = facts.unionByName(some.withColumns({**columns, "release": F.lit(release)}))
+    facts = facts.unionByName(known.limit(1).withColumns({"measure_id": F.lit("OTHER"), "release": F.lit(2033)})).persist()
+    trend = benchmark.benchmark_trend(facts, listed, areas, targets).persist()
+    columns = ["geo_id", "disparity", "measure", *benchmark.VALUE_COLUMNS]
+    releases = [r.release for r in facts.select("release").distinct().collect()]
+    assert len(releases) >= 6
+    for release in releases:
+        then = facts.where(F.col("release") <= release)
+        expected = benchmark.benchmark_comparison_latest(then, listed, areas, targets, manual).where("NOT is_manual")
+        assert_same_rows(trend.where(F.col("release") == release).select(columns), expected.select(columns))
+
+
 @pytest.mark.parametrize("values, mean", [([0.00000001, 0.00000003], 2e-8), ([1e40, 3e40], 2e40), ([0.1, None, 0.3], 0.2)])
 def test_mean_of_any_doubles(spark, values, mean):
     rows = spark.createDataFrame([(v,) for v in values], "v double")
