@@ -19,7 +19,7 @@ from countylens.streaming import activity as SA
 from countylens.streaming import estimates as SE
 from countylens.streaming import reports as SR
 from countylens.streaming import scorecard as SS
-from countylens.streaming.common import append_history, bucket_of, read_history
+from countylens.streaming.common import append_history, read_buckets
 from tests.conftest import assert_same_rows
 
 
@@ -79,6 +79,7 @@ def test_report_stream_with_lines_before_exports(spark, sf_small, tmp_path):
     SR.run_report_ingest(spark, str(source), work, max_files_per_trigger=1)
     expected = R.age_profile(read_table(spark, sf_small, "report_files"), read_table(spark, sf_small, "report_lines"))
     assert_same_rows(SR.read_profiles(spark, work), expected)
+    assert_same_rows(SR.read_profiles(spark, work, input_ended=True), expected)
 
 
 def test_profile_changes_once_a_new_export_is_complete(spark, sf_small, tmp_path):
@@ -118,19 +119,37 @@ def test_export_without_closing_row_counts_when_the_input_ends(spark, sf_small,
     _split(pq.read_table(f"{sf_small}/report_files.parquet"), "report_files", str(source), 1)
     _split(pa.Table.from_pandas(short, schema=pq.read_schema(f"{sf_small}/report_lines.parquet"), preserve_index=False),
            "report_lines", str(source), 1)
-    SR.run_report_ingest(spark, str(source), work)
-    assert SR.read_profiles(spark, work).count() == 0
+    expected = R.age_profile(read_table(spark, sf_small, "report_files"), spark.createDataFrame(short, SCHEMAS["report_lines"]))
     for _ in range(2):
-        SR.run_report_ingest(spark, str(source), work, input_ended=True)
-        expected = R.age_profile(read_table(spark, sf_small, "report_files"), spark.createDataFrame(short, SCHEMAS["report_lines"]))
-        assert_same_rows(SR.read_profiles(spark, work), expected)
+        SR.run_report_ingest(spark, str(source), work)
+        assert SR.read_profiles(spark, work).count() == 0
+        assert_same_rows(SR.read_profiles(spark, work, input_ended=True), expected)
+
+
+def test_batch_of_lines_writes_its_own_exports_and_areas_only(spark, sf_small, tmp_path):
+    """The second batch brings the closing line of one export; nothing else is worked on again."""
+    source, work = tmp_path / "source", str(tmp_path / "work")
+    source.mkdir()
+    shutil.copy(f"{sf_small}/report_files.parquet", source)
+    lines = pq.read_table(f"{sf_small}/report_lines.parquet")
+    frame = lines.to_pandas()
+    last = frame.index == frame[frame.report_id == frame.report_id.iloc[0]].line_no.idxmax()
+    for label, rows in (("a", frame[~last]), ("b", frame[last])):
+        pq.write_table(pa.Table.from_pandas(rows, schema=lines.schema, preserve_index=False), source / f"report_lines-{label}.parquet")
+        SR.run_report_ingest(spark, str(source), work)
+    second = spark.read.parquet(os.path.join(work, "bands")).where("batch_id = 1").collect()
+    assert [r.report_id for r in second] == [frame.report_id.iloc[0]]
+    touched = spark.read.parquet(os.path.join(work, "profiles")).where("batch_id = 1").select("geo_id").distinct().collect()
+    assert [r.geo_id for r in touched] == [second[0].geo_id]
+    expected = R.age_profile(read_table(spark, sf_small, "report_files"), read_table(spark, sf_small, "report_lines"))
+    assert_same_rows(SR.read_profiles(spark, work, input_ended=True), expected)
 
 
 def test_small_batch_reads_only_its_own_bucket(spark, tmp_path):
     log, schema = str(tmp_path / "log"), spark.range(1).schema
-    append_history(spark.range(1000), log, 0, bucket_of("id"))
-    found = read_history(spark, log, schema, spark.range(7, 8), "id")
-    assert [r.id for r in found.collect()] == [7]
+    append_history(spark.range(1000), log, 0, (F.col("id") % 32).cast("int"))
+    found = read_buckets(spark, log, schema, [7])
+    assert sorted(r.id for r in found.collect()) == list(range(7, 1000, 32))
     assert len({path.split("bucket=")[1].split("/")[0] for path in found.inputFiles()}) == 1
     assert len([name for name in os.listdir(log) if name.startswith("bucket=")]) > 20
 
