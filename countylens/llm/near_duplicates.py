@@ -16,6 +16,10 @@ Codeword indices come from decoding a segment and its neighbours (see
 shares one.  Each pair is reported under the one kind of key its error pattern
 calls for, and the bit distance is checked.  Work happens per distinct
 fingerprint: thousands of exact copies cost as much as one document.
+
+Joins here ask for a merge join.  A fingerprint has about eighty keys, which
+Spark's size estimates do not foresee: it would take them for a small table and
+gather them all on the driver to broadcast them.
 """
 
 from __future__ import annotations
@@ -144,7 +148,7 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     errors = [F.bit_count(F.shiftright(differing, first).bitwiseAND((1 << length) - 1)) for first, length in SEGMENTS]
     kind = F.element_at(F.array(*map(F.lit, kinds)), errors[0] * 25 + errors[1] * 5 + errors[2] + 1)
     within = F.bit_count(differing) <= max_bits
-    right = _keyed(prints, False).withColumnRenamed("key", "right_key")
+    right = _keyed(prints, False).withColumnRenamed("key", "right_key").hint("merge")
     return (
         _keyed(prints, True)
         .join(right, (F.col("key") == F.col("right_key")) & (F.col("left_print") < F.col("right_print"))
@@ -170,13 +174,13 @@ def duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MA
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first")
     distinct = prints.groupBy("print").agg(first)
     groups = connected_components(links(distinct, max_bits), "left_print", "right_print")
-    rooted = distinct.join(groups, F.col("print") == F.col("node"), "left").select(
+    rooted = distinct.join(groups.hint("merge"), F.col("print") == F.col("node"), "left").select(
         "print", "first", F.coalesce("component", "print").alias("root")
     )
     heads = rooted.groupBy("root").agg(F.min("first").alias("head"))
-    classes = rooted.join(heads, "root").select(F.col("print").alias("class_print"), "head")
+    classes = rooted.join(heads.hint("merge"), "root").select(F.col("print").alias("class_print"), "head")
     same = F.col("doc_id").eqNullSafe(F.col("head.doc_id")) & F.col("text_hash").eqNullSafe(F.col("head.text_hash"))
-    return prints.join(classes, F.col("print") == F.col("class_print")).select(
+    return prints.join(classes.hint("merge"), F.col("print") == F.col("class_print")).select(
         "doc_id", "print", "text_hash", F.col("head.doc_id").alias("component_id"), same.alias("survivor")
     )
 
@@ -198,7 +202,7 @@ def keep_one_each(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_B
         F.col("doc_id").isNull().alias("no_id"),
         F.xxhash64("text").alias("text_hash"),
     )
-    kept = rows.join(survivors, ["id", "no_id", "text_hash"], "left_semi")
+    kept = rows.join(survivors.hint("merge"), ["id", "no_id", "text_hash"], "left_semi")
     return kept.dropDuplicates(["id", "no_id", "text_hash"]).select("doc.*")
 
 
