@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from countylens.llm import golay, html_text, near_duplicates, packing, quality, toxicity, web_archive
+from countylens.operators import components
 from countylens.operators.components import connected_components
 
 
@@ -37,6 +38,17 @@ def test_links_lose_no_pair(spark):
     assert {tuple(r) for r in near_duplicates.links(table).collect()} == near
 
 
+def test_near_duplicate_tables_are_not_broadcast(spark):
+    docs = spark.createDataFrame([(i, f"a text of its own {i}") for i in range(50)], "doc_id long, text string")
+    prints = near_duplicates.fingerprints(docs).select("print").distinct()
+    chain = spark.range(1, 50).select(F.col("id").alias("u"), (F.col("id") - 1).alias("v"))
+    found = [near_duplicates.links(prints), near_duplicates.duplicate_groups(docs), near_duplicates.keep_one_each(docs),
+             components._larger_to_smallest(chain), components._smaller_to_smallest(chain)]
+    for table in found:
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_keep_one_each(spark):
     text = " ".join(f"word{i}" for i in range(400))
     rows = [(5, text), (3, text.upper()), (9, text + " more"), (4, "something else entirely goes here"), (7, None), (8, ""),
