@@ -85,3 +85,13 @@ def test_approx_quartiles_within_one_percent_rank(spark, sf_mid):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks, "a quantile must be a value of the group"
             assert min(abs(k - q * n) for k in ranks) <= max(1.0, 0.01 * n)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_estimates_are_sorted_once_per_key(spark):
+    df = spark.createDataFrame([_row(1, 2025, 10.0), _row(1, 2026, 11.0), _row(1, 2026, 11.0)], SCHEMAS["place_measures"])
+    for table, rows in ((E.ingest_place_measures(df), 2),):
+        assert _plan(table).count("Sort [") == 1 and table.count() == rows
