@@ -91,6 +91,15 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_late_rows_are_chosen_before_repeats_are_removed(spark):
+    first, late = datetime(2025, 1, 1), datetime(2025, 3, 1)
+    rows = [_row(1, 2025, 1.0), *[(*_row(2, 2025, 1.0)[:-1], late)] * 2]
+    found = E.late_loaded_estimates(spark.createDataFrame(rows, SCHEMAS["place_measures"]))
+    assert [(r.location_id, r.lag_days) for r in found.collect()] == [(2, (late - first).days)]
+    plan = _plan(found)
+    assert plan.index("HashAggregate(") < plan.index("BroadcastHashJoin")
+
+
 def test_estimates_are_sorted_once_per_key(spark):
     df = spark.createDataFrame([_row(1, 2025, 10.0), _row(1, 2026, 11.0), _row(1, 2026, 11.0)], SCHEMAS["place_measures"])
     for table, rows in ((E.ingest_place_measures(df), 2), (E.merge_estimates(None, df), 1), (E.curated_estimates(df), 1)):
