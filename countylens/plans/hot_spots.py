@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countylens.operators.neighbours import nearest_rows
+from countylens.operators.selection import latest_per_key
 from countylens.plans.areas import place_points
-from countylens.plans.estimates import CRUDE, CURATED_SQL, curated_estimates
+from countylens.plans.estimates import CRUDE, CURATED_SQL, valid_rows
 from countylens.sources.tables import read_table
+from countylens.workspace import materialize
 
 #: Other places that make up a place's surroundings.
 NEAREST = 8
@@ -28,6 +30,16 @@ def surroundings(points: DataFrame, nearest: int = NEAREST) -> DataFrame:
     return itself.unionByName(found.select(F.col("id").alias("location_id"), F.col("other").alias("near_id")))
 
 
+def values_by_place(place_measures: DataFrame) -> DataFrame:
+    """The curated crude values of each place, as one row with an array of measures and one of their values."""
+    rows = valid_rows(place_measures).where(F.col("data_value_type_id") == CRUDE)
+    # Brought together by place first, rows are shuffled once and sorted in small parts.
+    placed = rows.select("location_id", "measure_id", "release", "data_value").repartition("location_id")
+    latest = latest_per_key(placed, ["location_id", "measure_id"], ["release"], ["data_value"]).where(F.col("data_value").isNotNull())
+    held = latest.groupBy("location_id").agg(F.collect_list(F.struct("measure_id", "data_value")).alias("held"))
+    return held.select("location_id", F.col("held.measure_id").alias("measure_id"), F.col("held.data_value").alias("data_value"))
+
+
 def health_hot_spots(place_measures: DataFrame, nearest: int = NEAREST, threshold: float = THRESHOLD) -> DataFrame:
     """Each crude estimate with the standard score of its surroundings against all places.
 
@@ -37,19 +49,17 @@ def health_hot_spots(place_measures: DataFrame, nearest: int = NEAREST, threshol
     The score is null where all values are equal or all lie in the surroundings.
     Places without a readable point and suppressed estimates take no part.
     """
-    points = place_points(place_measures)
-    values = (
-        curated_estimates(place_measures, ["data_value"])
-        .where((F.col("data_value_type_id") == CRUDE) & F.col("data_value").isNotNull())
-        .join(points.select("location_id"), "location_id")
-        .select(F.col("location_id").alias("near_id"), "measure_id", "data_value")
-    )
+    points = materialize(place_points(place_measures))
+    values = values_by_place(place_measures).join(points.select("location_id"), "location_id")
+    each = F.inline(F.arrays_zip("measure_id", "data_value"))
     v = F.col("data_value")
-    nation = values.groupBy("measure_id").agg(
+    nation = values.select(each).groupBy("measure_id").agg(
         F.count("*").alias("n"), F.avg(v).alias("mean"), F.stddev_pop(v).alias("s"), (F.min(v) < F.max(v)).alias("varied"))
     own = F.col("location_id") == F.col("near_id")
-    around = surroundings(points, nearest).join(values, "near_id").groupBy("location_id", "measure_id").agg(
-        F.count("*").alias("n_near"), F.avg(v).alias("near_mean"), F.max(own).alias("has_own"))
+    # A place's surroundings meet before their values become rows, so a neighbour moves as one row.
+    met = surroundings(points, nearest).join(values.withColumnRenamed("location_id", "near_id"), "near_id").repartition("location_id")
+    around = met.select("location_id", own.alias("own"), each).groupBy("location_id", "measure_id").agg(
+        F.count("*").alias("n_near"), F.avg(v).alias("near_mean"), F.max("own").alias("has_own"))
     n, k = F.col("n"), F.col("n_near")
     error = F.col("s") * F.sqrt((n - k) / (k * (n - 1)))
     score = F.when((k < n) & F.col("varied"), F.try_divide(F.col("near_mean") - F.col("mean"), error))
