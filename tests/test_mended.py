@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from countylens.functions.rounding import exact_mean
 from countylens.operators import frame
 from countylens.plans import areas, estimates, exports, reports, scorecard
-from countylens.sources.csv import scan_csv, scan_csv_in_order, sink_csv
+from countylens.sources.csv import scan_csv, scan_csv_in_order, sink_csv, sink_csv_folders
 from countylens.sources.tables import SCHEMAS
 
 
@@ -113,3 +113,16 @@ def test_empty_tables_are_ingested(spark, tmp_path):
         spark.createDataFrame([], SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert estimates.ingest_place_measures_job(spark, str(tmp_path)).count() == 0
     assert exports.ingest_report_exports_job(spark, str(tmp_path)).count() == 0
+
+
+def test_a_folder_per_value_holds_one_file_in_order(spark, tmp_path):
+    path = tmp_path / "out"
+    table = spark.createDataFrame(
+        [(1, 2, 'say "a", b'), (1, 1, None), (2, 1, "l’eau\nnext"), (None, 1, " x ")], "area long, n long, name string")
+    sink_csv_folders(table.where("area = 2").withColumn("area", F.lit(9)), str(path), "area", order_by=["n"])
+    sink_csv_folders(table, str(path), "area", order_by=["n"])
+    files = sorted(p.relative_to(path).as_posix() for p in path.rglob("*.csv") if p.stat().st_size)
+    assert files == [f"area={value}/part-00000.csv" for value in ("1", "2", "__HIVE_DEFAULT_PARTITION__")]
+    assert (path / files[0]).read_text(encoding="utf-8") == 'n,name\n1,NA\n2,"say ""a"", b"\n'
+    back = scan_csv(spark, str(path), table.select("n", "name", "area").schema).select("area", "n", "name")
+    assert sorted(back.collect(), key=str) == sorted(table.collect(), key=str)
